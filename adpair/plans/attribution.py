@@ -149,3 +149,29 @@ def send_time_profile(spark: SparkSession, tables: str) -> DataFrame:
     hour = F.hour(F.timestamp_millis("ts")).cast("int")
     return d.groupBy("country", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("attributions"), F.countDistinct("user_id").alias("users"))
+
+
+def attribution_backfill(spark: SparkSession, tables: str, index: str = "regist_kochava",
+                         index_options: dict | None = None, bulk_path: str | None = None,
+                         quarantine: str | None = None, hot_keys=None) -> DataFrame:
+    """Attribute registrations over the whole retained topics in one batch.
+
+    Quarantines unusable records with their reason, writes one document per
+    20-minute pair to the index by its replay-safe id, and returns the
+    documents: ``doc_id, user_id, creative_id, country, ts``.  Rerunning
+    rewrites the same ids, so it adds no documents.
+
+    ``index_options`` go to the index writer (for example ``hosts`` and
+    ``auth``); without them the bulk requests are written as files below
+    ``bulk_path``.  ``hot_keys`` lists device ids to split across tasks
+    (see :func:`hot_device_keys`)."""
+    from adpair.plans.feeds import reject_rows
+    from adpair.session import scratch_path
+    from adpair.sinks.index import write_index
+    from adpair.sinks.quarantine import write_quarantine
+
+    write_quarantine(reject_rows(spark, tables, with_text=True), quarantine or scratch_path(spark, "quarantine"))
+    docs = attribution_documents(spark, tables, hot_keys=hot_keys)
+    opts = dict(index_options or {"transport": "file", "path": bulk_path or scratch_path(spark, "index-backfill")})
+    write_index(docs, index, **opts)
+    return docs

@@ -14,6 +14,7 @@ from adpair.streaming.jobs import TTL_MS, WATERMARK_DELAY, event_time
 from adpair.streaming.pairing import pair_stream, pairs_of
 
 LINE_ID = ("file", "line_no")
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def export_stream(spark: SparkSession, folder: str):
@@ -21,8 +22,8 @@ def export_stream(spark: SparkSession, folder: str):
 
     Each new file is read whole and split into numbered lines; the
     checkpoint remembers which files were processed."""
-    raw = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-           .select("path", "content"))
+    raw = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+           .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
     lines = lines_of_files(raw, folder)
     return lines.select("file", "line_no", export_text(lines).alias("text"))
 

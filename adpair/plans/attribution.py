@@ -33,8 +33,17 @@ def hot_device_keys(spark: SparkSession, tables: str, min_rows: int | None = Non
 
 
 def walked(spark: SparkSession, tables: str, ttl_ms: int | None = TTL_MS, hot_keys=None,
-           chunk_ms: int = 3_600_000) -> DataFrame:
-    """The pair-once walk over both topics, one row per distinct eligible record."""
+           chunk_ms: int | None = None) -> DataFrame:
+    """The pair-once walk over both topics, one row per distinct eligible record.
+
+    When ``hot_keys`` is not given and the session sets
+    ``spark.adpair.hotKeyRows``, devices above that many rows are found
+    first and split into chunks of ``spark.adpair.hotKeyChunkMs`` (default
+    one hour) across tasks."""
+    if hot_keys is None and spark.conf.get("spark.adpair.hotKeyRows", None):
+        hot_keys = hot_device_keys(spark, tables)
+    if chunk_ms is None:
+        chunk_ms = int(spark.conf.get("spark.adpair.hotKeyChunkMs", "3600000"))
     return walk(tagged(spark, tables), ttl_ms=ttl_ms, order=PAIR_ORDER, ties=PAIR_TIES,
                 hot_keys=hot_keys, chunk_ms=chunk_ms)
 

@@ -127,3 +127,15 @@ def test_hot_keys_on_tables(spark, data_dir):
 def test_batch_plan_stays_in_the_jvm(spark, data_dir):
     plan = attribution.pair_once_ttl(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_hot_keys_from_session_setting(spark, data_dir):
+    path = f"{data_dir}/sf0.01"
+    plain = _keys(attribution.pair_once_ttl(spark, path))
+    spark.conf.set("spark.adpair.hotKeyRows", "10")
+    spark.conf.set("spark.adpair.hotKeyChunkMs", str(10 * MIN))
+    try:
+        assert _keys(attribution.pair_once_ttl(spark, path)) == plain
+    finally:
+        spark.conf.unset("spark.adpair.hotKeyRows")
+        spark.conf.unset("spark.adpair.hotKeyChunkMs")

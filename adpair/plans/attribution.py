@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpair.sinks.index import DEFAULT_INDEX
 from adpair.operators.documents import documents, encode, index_action
 from adpair.operators.pairing import (
     find_hot_keys,
@@ -112,7 +113,7 @@ def json_encode(spark: SparkSession, tables: str) -> DataFrame:
     return d.select("user_id", "creative_id", "country", "ts", encode(d).alias("doc"))
 
 
-def index_actions(spark: SparkSession, tables: str, index: str = "regist_kochava") -> DataFrame:
+def index_actions(spark: SparkSession, tables: str, index: str = DEFAULT_INDEX) -> DataFrame:
     """Bulk index requests: one action line and one source line per document."""
     d = attribution_documents(spark, tables)
     return d.select("doc_id", index_action(index, F.col("doc_id")).alias("action"), encode(d).alias("source"))
@@ -160,7 +161,7 @@ def send_time_profile(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.lit(1)).alias("attributions"), F.countDistinct("user_id").alias("users"))
 
 
-def attribution_backfill(spark: SparkSession, tables: str, index: str = "regist_kochava",
+def attribution_backfill(spark: SparkSession, tables: str, index: str = DEFAULT_INDEX,
                          index_options: dict | None = None, bulk_path: str | None = None,
                          quarantine: str | None = None, hot_keys=None) -> DataFrame:
     """Attribute registrations over the whole retained topics in one batch.

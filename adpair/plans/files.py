@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpair.sinks.index import DEFAULT_INDEX
 from adpair.operators.clean import classify_clicks, classify_gateway, clicks, registrations, set_aside, tagged_union
 from adpair.operators.documents import encode, index_action
 from adpair.operators.pairing import pairs_from_walk, walk
@@ -67,7 +68,7 @@ def file_pairs(spark: SparkSession, root: str, click_dir: str = CLICK_EXPORTS,
 
 
 def attribution_files(spark: SparkSession, root: str, click_dir: str = CLICK_EXPORTS,
-                      gateway_dir: str = GATEWAY_EXPORTS, index: str = "regist_kochava",
+                      gateway_dir: str = GATEWAY_EXPORTS, index: str = DEFAULT_INDEX,
                       bulk_path: str | None = None, quarantine: str | None = None,
                       index_options: dict | None = None) -> DataFrame:
     """The file job: read both export folders, quarantine unusable lines,

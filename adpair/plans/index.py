@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from adpair.plans.attribution import attribution_documents
 from adpair.plans.inputs import INDEX_TABLE, table
 from adpair.session import scratch_path
-from adpair.sinks.index import read_bulk_files, write_index
+from adpair.sinks.index import DEFAULT_INDEX, read_bulk_files, write_index
 
 DOC = ["user_id", "creative_id", "country", "ts"]
-INDEX_NAME = "regist_kochava"
+INDEX_NAME = DEFAULT_INDEX
 
 
 def _kept_copies(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adpair.sinks.index import DEFAULT_INDEX
 from adpair.operators.clean import classify_clicks, classify_gateway, clicks, registrations, set_aside, tagged_union
 from adpair.sinks.index import FORMAT as INDEX_FORMAT
 from adpair.sinks.index import register as register_index
@@ -29,7 +30,7 @@ def export_stream(spark: SparkSession, folder: str):
 
 
 def start_file_attribution(spark: SparkSession, click_folder: str, gateway_folder: str, checkpoint: str,
-                           index: str = "regist_kochava", index_options: dict | None = None,
+                           index: str = DEFAULT_INDEX, index_options: dict | None = None,
                            quarantine: str | None = None, delay: str = WATERMARK_DELAY,
                            ttl_ms: int = TTL_MS, trigger: dict | None = None) -> StreamingQuery:
     """Clean, pair (20-minute rule, event time, watermark ``delay`` per side)

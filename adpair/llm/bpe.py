@@ -32,6 +32,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpair.llm.frames import batch_with, schema_with
 from adpair.plans.inputs import table
 
 # How byte-level BPE splits a text before merging; the vocabulary relies on it.
@@ -194,16 +195,6 @@ def _definition(df: DataFrame, tokenizer_file: str):
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-def _with(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
-    kept = [n for n in batch.schema.names if n != name]
-    return pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), column], [*kept, name])
-
-
-def _schema(df: DataFrame, name: str, kind: str) -> str:
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != name]
-    return ", ".join([*kept, f"`{name}` {kind}"])
-
-
 def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``df`` with the token ids of ``text`` as an array of integers."""
     definition = _definition(df, tokenizer_file)
@@ -214,9 +205,9 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
             packed = [ids for run in _slices(batch.column(text)) for ids in bpe.encode(run)]
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
             flat = pa.array(np.frombuffer(b"".join(packed), np.int32))
-            yield _with(batch, ids, pa.ListArray.from_arrays(pa.array(ends), flat))
+            yield batch_with(batch, **{ids: pa.ListArray.from_arrays(pa.array(ends), flat)})
 
-    return df.mapInArrow(encode, _schema(df, ids, "array<int>"))
+    return df.mapInArrow(encode, schema_with(df, **{ids: "array<int>"}))
 
 
 def decode_tokens(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
@@ -236,9 +227,9 @@ def decode_tokens(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", te
                 joined = spelled.take(tokens.values)
                 ends = np.frombuffer(joined.buffers()[1], np.int64)
                 texts.append(joined.buffers()[2][ends[0]:ends[len(joined)]].to_pybytes().decode("utf-8", "replace"))
-            yield _with(batch, text, pa.array(texts, pa.string()))
+            yield batch_with(batch, **{text: pa.array(texts, pa.string())})
 
-    return df.mapInArrow(decode, _schema(df, text, "string"))
+    return df.mapInArrow(decode, schema_with(df, **{text: "string"}))
 
 
 def token_digests(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -74,7 +74,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train_network(texts: Sequence[str], languages: Sequence[str], filters: int = 16, epochs: int = 8,
+def train_network(texts: Sequence[str], languages: Sequence[str], filters: int = 8, epochs: int = 8,
                   windows_per_text: int = 4, seed: int = 7) -> ByteNetwork:
     """Fit to windows drawn from ``texts``; a quarter of them is cut short, so
     that short texts are known too.  Adam with cross-entropy loss."""

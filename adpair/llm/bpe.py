@@ -28,6 +28,7 @@ from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,11 @@ from adpair.plans.inputs import table
 
 # How byte-level BPE splits a text before merging; the vocabulary relies on it.
 WORD = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
-SLICE_CHARS = 1_000_000
-MOST_WORDS, MOST_PAIRS = 400_000, 800_000
+# A space at either end, or beside white space or a control character.
+UNEVEN_SPACES = r"^ | $| [\s\pZ\pC]|[\s\pZ\pC] "
+SLICE_BYTES = 4_000_000
+DECODED_ROWS = 500
+MOST_WORDS, MOST_PAIRS = 300_000, 400_000
 NEVER = 1 << 60
 
 
@@ -50,28 +54,34 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@lru_cache(maxsize=2)
+def vocabulary(definition: str) -> tuple[dict[bytes, int], dict[str, int], list[bytes]]:
+    """Ids of the tokens, ids of the added tokens, and what each id spells."""
+    spec, letters = json.loads(definition), _byte_letters()
+    added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    ids = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()
+           if token not in added and all(c in letters for c in token)}
+    spelled = [b""] * (1 + max([*ids.values(), *added.values()]))
+    for token, i in chain(ids.items(), ((content.encode(), i) for content, i in added.items())):
+        spelled[i] = token
+    return ids, added, spelled
+
+
 class ByteBpe:
     """Vocabulary and merges of one tokenizer file, with what has been encoded."""
 
     def __init__(self, definition: str) -> None:
-        spec = json.loads(definition)
+        self.ids, added, self.bytes_of = vocabulary(definition)
         letters = _byte_letters()
         as_bytes = lambda token: bytes(letters[c] for c in token)
-        self.ids = {as_bytes(token): i for token, i in spec["model"]["vocab"].items() if all(c in letters for c in token)}
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in json.loads(definition)["model"]["merges"])
         self.rank = {(as_bytes(a), as_bytes(b)): i for i, (a, b) in enumerate(pairs)}
-        added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        for content in added:
-            self.ids.pop(content.encode(), None)
-        size = 1 + max([*self.ids.values(), *added.values()])
-        self.bytes_of = [b""] * size
-        for token, i in chain(self.ids.items(), ((c.encode(), i) for c, i in added.items())):
-            self.bytes_of[i] = token
-        self.longest = max(map(len, self.ids))
-        self.split_added = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
+        self.added_word = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.added = {content: np.int32(i).tobytes() for content, i in added.items()}
+        self.uneven = "|".join([UNEVEN_SPACES, *(f"\\Q{content}\\E" for content in added)])
+        self.packed = [np.int32(i).tobytes() for i in range(len(self.bytes_of))]
         self.words: dict[str, bytes] = dict(self.added)
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.steps: dict[int, list[tuple[int, bytes, bytes]]] = {}
 
     def merges(self, token: int) -> list[tuple[int, bytes, bytes]]:
@@ -92,11 +102,15 @@ class ByteBpe:
         return steps
 
     def stays_apart(self, before: int, token: int) -> bool:
-        """Whether merging leaves ``before`` and ``token`` two tokens.
+        """Whether merging leaves ``before`` and ``token`` two tokens (-1:
+        nothing is before it).
 
         Both form side by side, lowest rank first.  They grow together if a
         merge across their border ever comes before the next one inside."""
-        left, right = self.merges(before), self.merges(token)
+        right = self.merges(token)
+        if before < 0:
+            return bool(right)
+        left = self.merges(before)
         if not left or not right:
             return False
         i = j = 0
@@ -112,63 +126,78 @@ class ByteBpe:
             else:
                 j += 1
 
-    def last_token(self, word: bytes, end: int, last: list[int]) -> int:
-        """The last token of ``word[:end]``, given those of all shorter prefixes."""
-        ids, apart = self.ids, self.apart
-        for start in range(max(0, end - self.longest), end):
-            token = ids.get(word[start:end])
-            if token is None:
-                continue
-            if not start:
-                if self.merges(token):
-                    return token
-                continue
-            pair = (last[start - 1], token)
-            fits = apart.get(pair)
-            if fits is None:
-                fits = apart[pair] = self.stays_apart(*pair)
-            if fits:
-                return token
-        raise ValueError(f"the vocabulary lacks the byte {word[end - 1]}")
-
     def encode_words(self, words: set[str]) -> None:
         """Encode distinct words in depth-first order of their trie: sorted,
-        with the last tokens of the current path on a stack."""
-        path, last = b"", []
-        bytes_of = self.bytes_of
-        for word, spelled in sorted(((w.encode("utf-8", "surrogatepass"), w) for w in words)):
+        with the last token and the encoding of each prefix of the path."""
+        ids, apart, packed = self.ids, self.apart, self.packed
+        path, last, encoded = b"", [-1], [b""]
+        for spelled in sorted(words):
+            word = spelled.encode()
             shared = 0
             for a, b in zip(path, word):
                 if a != b:
                     break
                 shared += 1
-            del last[shared:]
+            del last[shared + 1:], encoded[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self.last_token(word, end, last))
-            tokens, end = [], len(word)
-            while end:
-                token = last[end - 1]
-                tokens.append(token)
-                end -= len(bytes_of[token])
-            self.words[spelled] = np.array(tokens[::-1], np.int32).tobytes()
+                for start in range(end - 1, -1, -1):
+                    token = ids.get(word[start:end])
+                    if token is None:
+                        continue
+                    pair = last[start] << 24 | token
+                    fits = apart.get(pair)
+                    if fits is None:
+                        fits = apart[pair] = self.stays_apart(last[start], token)
+                    if fits:
+                        break
+                else:
+                    raise ValueError(f"the vocabulary lacks the byte {word[end - 1]}")
+                last.append(token)
+                encoded.append(encoded[start] + packed[token])
+            self.words[spelled] = encoded[-1]
             path = word
 
     def split(self, text: str) -> list[str]:
-        if self.split_added is None or not self.split_added.search(text):
+        if not self.added_word or not self.added_word.search(text):
             return WORD.findall(text)
-        parts = self.split_added.split(text)
+        parts = self.added_word.split(text)
         return [w for part in parts for w in ([part] if part in self.added else WORD.findall(part))]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as packed 32-bit integers."""
-        split = [self.split(text) for text in texts]
+    def encode_split(self, split: list[list[str]]) -> list[bytes]:
+        """Packed ids of texts given as words."""
+        known = self.words
+        self.encode_words(set(filterfalse(known.__contains__, chain.from_iterable(split))))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """Ids of each text.
+
+        A single space between two other characters always starts a new word.
+        Texts without other spaces are cut there, and each distinct chunk is
+        encoded once; the rest, and each text's first chunk, go as they are."""
         if len(self.words) > MOST_WORDS:
             self.words = dict(self.added)
         if len(self.apart) > MOST_PAIRS:
             self.apart = {}
-        self.encode_words(set(filterfalse(self.words.__contains__, chain.from_iterable(split))))
-        find = self.words.__getitem__
-        return [b"".join(map(find, words)) for words in split]
+        whole = pc.match_substring_regex(texts, self.uneven)
+        chunks = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        starts = chunks.offsets.to_numpy()
+        distinct = chunks.values.dictionary_encode()
+        heads = pc.if_else(whole, texts, chunks.values.take(chunks.offsets[:-1])).to_pylist()
+        spaced = [" " + chunk for chunk in distinct.dictionary.to_pylist()]
+        packed = dict.fromkeys(spaced, b"") | {c: self.words[c] for c in filter(self.words.__contains__, spaced)}
+        new = [chunk for chunk, ids in packed.items() if not ids]
+        packed.update(zip(new, self.encode_split([WORD.findall(chunk) for chunk in new])))
+        encoded = _lists([*packed.values(), *self.encode_split([self.split(head) for head in heads])])
+        order = distinct.indices.to_numpy().copy()
+        order[starts[:-1]] = len(spaced) + np.arange(len(texts))
+        laid = encoded.take(pa.array(order))
+        return pa.ListArray.from_arrays(laid.offsets.take(chunks.offsets), laid.values)
+
+
+def _lists(packed: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
 @lru_cache(maxsize=2)
@@ -176,17 +205,14 @@ def _loaded(definition: str) -> ByteBpe:
     return ByteBpe(definition)
 
 
-def _slices(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts in runs of about ``SLICE_CHARS`` characters, to bound the words held."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text.as_py() or "")
-        size += len(run[-1])
-        if size >= SLICE_CHARS:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
+def _slices(texts: pa.StringArray) -> Iterator[pa.StringArray]:
+    """Texts in runs of about ``SLICE_BYTES``, to bound the words held."""
+    if not len(texts):
+        return
+    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield texts.slice(start, end - start)
 
 
 def _definition(df: DataFrame, tokenizer_file: str):
@@ -202,10 +228,9 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(definition.value)
         for batch in batches:
-            packed = [ids for run in _slices(batch.column(text)) for ids in bpe.encode(run)]
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            flat = pa.array(np.frombuffer(b"".join(packed), np.int32))
-            yield batch_with(batch, **{ids: pa.ListArray.from_arrays(pa.array(ends), flat)})
+            texts = pc.fill_null(batch.column(text), "")
+            parts = [bpe.encode(run) for run in _slices(texts)] or [_lists([])]
+            yield batch_with(batch, **{ids: pa.concat_arrays(parts)})
 
     return df.mapInArrow(encode, schema_with(df, **{ids: "array<int>"}))
 
@@ -217,16 +242,17 @@ def decode_tokens(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", te
     definition = _definition(df, tokenizer_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = pa.array(_loaded(definition.value).bytes_of, pa.large_binary())
+        spelled = pa.array(vocabulary(definition.value)[2], pa.large_binary())
         for batch in batches:
             texts = []
-            for tokens in batch.column(ids):
-                if tokens.values is None or not len(tokens.values):
-                    texts.append("")
-                    continue
-                joined = spelled.take(tokens.values)
-                ends = np.frombuffer(joined.buffers()[1], np.int64)
-                texts.append(joined.buffers()[2][ends[0]:ends[len(joined)]].to_pybytes().decode("utf-8", "replace"))
+            for run in range(0, len(batch), DECODED_ROWS):
+                tokens = batch.column(ids).slice(run, DECODED_ROWS)
+                joined = spelled.take(tokens.flatten())
+                places = np.frombuffer(joined.buffers()[1], np.int64) if len(joined) else np.zeros(1, np.int64)
+                sizes = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()
+                ends = places[np.cumsum([0, *sizes])]
+                data = joined.buffers()[2].to_pybytes() if len(joined) else b""
+                texts += [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
             yield batch_with(batch, **{text: pa.array(texts, pa.string())})
 
     return df.mapInArrow(decode, schema_with(df, **{text: "string"}))

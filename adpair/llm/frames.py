@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adpair.session import scratch_path
 
@@ -20,6 +24,23 @@ def batch_with(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *columns.values()], [*kept, *columns])
 
 
+def sorted_groups(batches: Iterator[pa.RecordBatch], key: str, most: int) -> Iterator[pa.Table]:
+    """Runs of equal ``key`` in sorted rows; runs over ``most`` rows come in parts."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and (held[0].column(key)[0].as_py() != keys[start] or sum(map(len, held)) >= most):
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared scratch folder and read back.
 
@@ -28,3 +49,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hashed_sample(df: DataFrame, most: int, key: str, group: str | None = None) -> DataFrame:
+    """About ``most`` rows (of each ``group``), chosen by a hash of ``key``: all
+    rows of smaller tables, and the same rows on every run.
+
+    Rows are counted first and then kept by their hash, so none is moved."""
+    place = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(1 << 30)) / (1 << 30)
+    if group is None:
+        return df.where(place < most / max(1, df.count()))
+    shares = df.groupBy(group).agg((F.lit(most) / F.count("*")).alias("_share"))
+    return df.join(shares, group).where(place < F.col("_share")).drop("_share")

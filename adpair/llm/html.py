@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpair.llm.frames import batch_with, schema_with
+from adpair.llm.frames import batch_with, hashed_sample, schema_with
 from adpair.plans.inputs import table
 
 _TOKEN = re.compile(
@@ -147,9 +147,9 @@ def learn_weights(pages: Sequence[str], scales: Sequence[float] = (256, 64, 16,
 
 
 def labelled_pages(pages: DataFrame, most: int = 300, html: str = "html") -> list[str]:
-    """At most ``most`` pages with an article element, chosen by a hash."""
+    """About ``most`` pages with an article element, chosen by a hash."""
     marked = pages.where(F.col(html).rlike(r"(?i)<(article|main)\b")).select(F.col(html).alias("html"))
-    return [r.html for r in marked.orderBy(F.xxhash64("html"), "html").limit(most).collect()]
+    return sorted(r.html for r in hashed_sample(marked, most, "html").collect())
 
 
 def extract_text(pages: DataFrame, weights: Mapping[Token, float], html: str = "html", text: str = "text") -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpair.llm.components import connected_components
-from adpair.llm.frames import stored
+from adpair.llm.frames import sorted_groups, stored
 from adpair.plans.inputs import table
 
 TREES, LONGEST_PREFIX = 16, 8
@@ -112,23 +112,6 @@ def profiles(documents: DataFrame, size: int, prefix: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, set_key string, trees array<long>, signature binary")
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], key: str, most: int) -> Iterator[pa.Table]:
-    """Runs of equal ``key`` in sorted rows; runs over ``most`` rows come in parts."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        keys = batch.column(key).to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(batch)]
-        for start, end in zip(cuts, cuts[1:]):
-            if held and (held[0].column(key)[0].as_py() != keys[start] or sum(map(len, held)) >= most):
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _roots(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The smallest id in each one's component; ``near`` is a symmetric matrix."""
     near = near | np.eye(len(ids), dtype=bool)

@@ -22,10 +22,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpair.llm.frames import batch_with, schema_with
+from adpair.llm.frames import batch_with, hashed_sample, schema_with
 from adpair.plans.inputs import table
 
 UNKNOWN = "und"
@@ -128,18 +128,16 @@ def train_network(texts: Sequence[str], languages: Sequence[str], filters: int =
 
 def labelled_sample(labelled: DataFrame, per_language: int = 500, excerpt: int = 2000,
                     text: str = "text", language: str = "lang", key: str = "doc_id") -> tuple[list[str], list[str]]:
-    """At most ``per_language`` excerpts a language, each from a random place
-    of a text chosen by the hash of its key.  This is all that training sees."""
-    picked = Window.partitionBy("language").orderBy("order", "excerpt")
+    """About ``per_language`` excerpts a language, each from a random place of a
+    text chosen by the hash of its key.  This is all that training sees."""
     order = F.xxhash64(F.col(key).cast("string"))
-    start = F.lit(1) + F.pmod(F.shiftright(order, 8), F.greatest(F.lit(1), F.length(text) - excerpt + 1)).cast("int")
-    rows = (labelled.where(F.col(text).rlike(r"\p{L}") & F.col(language).isNotNull())
-            .select(F.col(language).alias("language"), order.alias("order"),
-                    F.substring(F.col(text), start, F.lit(excerpt)).alias("excerpt"))
-            .withColumn("place", F.row_number().over(picked)).where(F.col("place") <= per_language)
-            .select("language", "excerpt", "place").collect())
-    rows.sort(key=lambda r: (r.place, r.language, r.excerpt))
-    return [r.excerpt for r in rows], [r.language for r in rows]
+    known = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(language).isNotNull())
+    rows = hashed_sample(known.select(F.col(language).alias("language"), order.alias("order"), F.col(text).alias("text")),
+                         per_language, "order", "language")
+    start = F.lit(1) + F.pmod(F.shiftright("order", 8), F.greatest(F.lit(1), F.length("text") - excerpt + 1)).cast("int")
+    found = rows.select("language", "order", F.substring(F.col("text"), start, F.lit(excerpt)).alias("excerpt")).collect()
+    found.sort(key=lambda r: (r.order, r.language, r.excerpt))
+    return [r.excerpt for r in found], [r.language for r in found]
 
 
 def _predict(texts: pa.Array, net: ByteNetwork, pairs: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

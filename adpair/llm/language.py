@@ -11,6 +11,7 @@ Defined results:
 * a text of any length is read whole: its score is the mean probability of the
   chosen language over all its windows, weighted by their bytes; of languages
   with equal scores the first in alphabetical order is chosen;
+* without any labelled text no language is known, and every text is ``und``;
 * rows and extra columns stay; columns named like the new ones are replaced.
 """
 
@@ -81,7 +82,7 @@ def train_network(texts: Sequence[str], languages: Sequence[str], filters: int =
     rng = np.random.default_rng(seed)
     labels = tuple(sorted(set(languages)))
     if not labels:
-        raise ValueError("no labelled text to learn from")
+        return ByteNetwork((), (), *(np.zeros(0, np.float32) for _ in range(3)))
     drawn, wanted = [], []
     for text, language in zip(texts, languages):
         data = np.frombuffer(text.encode(), np.uint8)
@@ -169,10 +170,13 @@ def identify_language(df: DataFrame, network: ByteNetwork, text: str = "text",
         names = np.array(network.labels, object)
         for batch in batches:
             texts = pc.fill_null(batch.column(text), "").cast(pa.string())
-            best, likely = _predict(texts, network, pairs) if len(texts) else (np.zeros(0, int), np.zeros(0))
-            letters = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False).astype(bool)
-            yield batch_with(batch, **{language: pa.array(np.where(letters, names[best], UNKNOWN), pa.string()),
-                                       score: pa.array(np.where(letters, likely, 0.0))})
+            if len(texts) and len(names):
+                best, likely = _predict(texts, network, pairs)
+                letters = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False).astype(bool)
+                found, sure = np.where(letters, names[best], UNKNOWN), np.where(letters, likely, 0.0)
+            else:
+                found, sure = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+            yield batch_with(batch, **{language: pa.array(found, pa.string()), score: pa.array(sure)})
 
     return df.mapInArrow(identify, schema_with(df, **{language: "string", score: "double"}))
 

@@ -206,9 +206,13 @@ def repeated_spans(documents: DataFrame, length: int = 200, keep_first: bool = T
     return spans.unionByName(_compared(seen.where("copy = 1 and n_same < n_alike"), documents, length, keep_first))
 
 
-def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = True,
+                   whole_characters: bool = False) -> DataFrame:
     """``documents`` with ``kept`` (the bytes left), ``n_removed`` and ``n_spans``
-    (removed ranges that do not touch)."""
+    (removed ranges that do not touch).
+
+    A range may begin or end within a character; ``whole_characters`` removes
+    what is left of it too, so that ``kept`` is valid text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, counts = [], [], []
@@ -221,6 +225,8 @@ def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = T
                         count += 1
                     at = max(at, span["end"])
                 parts.append(data[at:])
+                if whole_characters:
+                    parts = [part.decode("utf-8", "ignore").encode() for part in parts]
                 kept.append(b"".join(parts))
                 removed.append(len(data) - len(kept[-1]))
                 counts.append(count)

@@ -15,6 +15,7 @@ Defined results:
 * words are what white space separates; a text of fewer words than an n-gram
   has one n-gram of all of them; null and blank texts are linked to nothing;
 * the class of a document is the smallest id that links lead to, its own if none;
+* repeated rows are copies of each other and get the same result;
 * an empty table gives an empty result; other input columns are left out.
 """
 
@@ -173,6 +174,8 @@ def _exact_links(members: DataFrame, size: int, threshold: float) -> DataFrame:
     """(doc_id, root, links) from ``members`` (part, block, other, doc_id, text, copies)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "part", 1 << 40):
+            ids = group.column("doc_id").to_numpy()
+            group = group.take(np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]))
             ids, copies = group.column("doc_id").to_numpy(), group.column("copies").to_numpy()
             sets = ngram_sets(group.column("text").combine_chunks(), size)
             sizes = np.array([len(s) for s in sets], float)
@@ -229,7 +232,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, size: int = 5,
              .join(links.withColumnRenamed("doc_id", "first"), "first", "left")
              .select("set_key", F.coalesce("root", "first").alias("class_id"),
                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    known = profile.select("doc_id", "set_key").join(found, "set_key").select("doc_id", "class_id", "n_links")
+    known = (profile.select("doc_id", "set_key").join(found, "set_key").groupBy("doc_id")
+             .agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links")))
     return documents.select("doc_id").join(known, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 

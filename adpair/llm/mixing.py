@@ -120,9 +120,10 @@ def mix_sources(documents: DataFrame, target_entropy: float | None = None, most_
     rounds = {s: 1.0 for s in tokens} | repetition(tokens, weights, budget)
     last = (F.col("_block") < F.col("cut_block")) | ((F.col("_block") == F.col("cut_block")) & (F.col("_place") <= F.col("cut_place")))
     times = F.col("whole") + F.coalesce(last.cast("int"), F.lit(0))
-    taken = _ordered(documents.select(*own), seed).join(stored(last_rounds(sizes, rounds), "rounds"), "_source").where(times > 0)
+    rows = _ordered(documents.select(F.struct(*own).alias("row"), "doc_id", "source"), seed)
+    taken = rows.join(stored(last_rounds(sizes, rounds), "rounds"), "_source").where(times > 0)
     return taken.withColumn("round", F.explode(F.sequence(F.lit(0), times - 1))).select(
-        *own, "round", F.xxhash64("_block", "round").alias("place"))
+        "row.*", "round", F.xxhash64("_block", "round").alias("place"))
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,6 +14,7 @@ Defined results:
 
 * vectors that are null, zero, of another length than most, or hold null or
   non-finite components take no part, neither as query nor as candidate;
+* of rows with the same id one counts;
 * nearness is the inner product in double precision; ties go to the smaller id;
 * a query does not find its own row, but finds others with an equal vector;
 * an empty table gives an empty result; other input columns are left out.
@@ -78,7 +79,7 @@ class PermutationIndex:
 def usable(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
     """(vec_id, vector) without the rows that take no part."""
     v = F.col("vector")
-    whole = vectors.select("vec_id", F.col(vector).alias("vector")).where(
+    whole = vectors.select("vec_id", F.col(vector).alias("vector")).dropDuplicates(["vec_id"]).where(
         ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(v, lambda x: x != 0))
     return whole.where(F.size(v) == (whole.agg(F.mode(F.size(v), True)).first()[0] or 0))
 

@@ -14,6 +14,7 @@ Defined results:
 
 * texts are UTF-8 bytes, a null text is empty; no match crosses documents;
 * matches are judged on the input, and they may overlap, also themselves;
+* rows with the same id and text count as one document;
 * a text shorter than ``length`` keeps everything; an empty table gives an
   empty result; other columns stay, and columns named like the new ones are replaced.
 """
@@ -176,15 +177,16 @@ def _compared(runs: DataFrame, documents: DataFrame, length: int, keep_first: bo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for group in sorted_groups(batches, "anchor", 1 << 40):
-            held += zip(*(group.column(c).to_pylist() for c in ("doc_id", "first", "bytes")))
-            size += sum(len(t) for _, _, t in held[-len(group):])
+            rows = dict.fromkeys(zip(*(group.column(c).to_pylist() for c in ("doc_id", "first", "bytes"))))
+            held += rows
+            size += sum(len(t) for _, _, t in rows)
             if size > ARRAY_BYTES:
                 yield spans(held)
                 held, size = [], 0
         if held:
             yield spans(held)
 
-    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
+    wanted = runs.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("runs"))
     cut = (wanted.join(documents.select("doc_id", F.encode("text", "UTF-8").alias("data")), "doc_id")
            .select("doc_id", "data", F.explode("runs").alias("run"))
            .select("doc_id", "run.anchor", "run.first",
@@ -200,8 +202,9 @@ def repeated_spans(documents: DataFrame, length: int = 200, keep_first: bool = T
     alike, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "digest")
     seen = stored(_runs(documents, length).select(
         "*", F.count("*").over(alike).alias("n_alike"), F.count("*").over(same).alias("n_same"),
-        F.row_number().over(same.orderBy("doc_id", "first")).alias("copy")).where("n_alike > 1"), "runs")
-    whole = seen.where("copy > 1" if keep_first else "n_same > 1")
+        F.dense_rank().over(same.orderBy("doc_id", "first")).alias("copy")).where("n_alike > 1")
+        .withColumn("n_copies", F.max("copy").over(same)), "runs")
+    whole = seen.where("copy > 1" if keep_first else "n_copies > 1")
     spans = whole.select("doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     return spans.unionByName(_compared(seen.where("copy = 1 and n_same < n_alike"), documents, length, keep_first))
 

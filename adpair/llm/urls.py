@@ -96,16 +96,14 @@ def filter_urls(pages: DataFrame, classifier: PipelineModel, rules: Sequence[Hos
 
     The longest fitting rule decides; without one, ``junk_score`` at or above
     ``threshold`` blocks.  Input columns named like the new ones are replaced."""
-    host, path = F.col("_u.host"), F.col("_u.path")
+    host, path = F.col("host"), F.col("path")
     own = ["host", "path", "rule", "junk_score", "verdict"]
-    clash = {*own, "_u", "grams", "features", "rawPrediction", "probability", "prediction"}
-    kept = [c for c in pages.columns if c not in clash]
-    parts = pages.select(*[F.col(f"`{c}`") for c in kept],
-                         F.struct(host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path")).alias("_u"))
+    kept = [c for c in pages.columns if c not in own]
+    parts = pages.select(F.struct("*").alias("row"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     scored = classifier.transform(parts.withColumn("grams", url_grams(host, path)))
     score = vector_to_array("probability")[1]
     return scored.select(
-        *[F.col(f"`{c}`") for c in kept], host.alias("host"), path.alias("path"),
+        *(F.col(f"row.`{c}`") for c in kept), host, path,
         longest_rule(host, path, rules, "name").alias("rule"), score.alias("junk_score"),
         F.coalesce(longest_rule(host, path, rules, "verdict"),
                    F.when(score >= threshold, "block").otherwise("allow")).alias("verdict"),

@@ -33,7 +33,7 @@ def identified(spark: SparkSession, documents: DataFrame, tables: str) -> DataFr
 def deduplicated(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
     first = near_duplicates(documents).where("doc_id = class_id").select("doc_id")
-    return documents.join(first, "doc_id", "left_semi")
+    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def without_repeats(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:

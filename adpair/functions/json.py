@@ -67,12 +67,24 @@ def parse_whole_object(text: Column, fields: Sequence[str]) -> Column:
 
     Wrapping the text in brackets and reading an array of one struct rejects
     trailing text, a second object, scalars, strings and arrays in a single
-    parse.  Returns the struct of the named fields as text, or null.
+    parse.  Only a tail that starts with a bracket of its own could close the
+    wrapper early; such a text is also tried as the value of an object, which
+    that tail cannot close.  Returns the fields as text, or null.
     """
-    schema = T.ArrayType(_text_struct(fields, corrupt=False), True)
     opts = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
-    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, opts)
-    return F.when(F.size(arr) == 1, arr.getItem(0))
+    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_text_struct(fields, corrupt=False), True), opts)
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _text_struct(["v"], corrupt=True), JSON_OPTIONS)
+    whole = F.when(text.rlike(r"\}\s*\]"), is_object(wrapped)).otherwise(True)
+    return F.when((F.size(arr) == 1) & whole, arr.getItem(0))
+
+
+def number_text(value: Column, text: Column, field: str) -> Column:
+    """``value``, a field read from ``text``, with a number spelled as it stands
+    there: ``12.70`` and ``1e5`` are otherwise shortened while parsing."""
+    spelled = F.regexp_extract_all(text, F.lit(f'"{field}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda s: s.try_cast("double") == value.try_cast("double"))
+    shortened = value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & value.rlike(r"[.eE]")
+    return F.when(shortened, F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
 
 
 def is_empty_object_text(text: Column) -> Column:

@@ -15,13 +15,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adpair.functions.json import (
-    JSON_OPTIONS,
     is_empty_object_text,
     is_object,
     json_long,
+    number_text,
     parse_object,
     parse_whole_object,
 )
@@ -44,8 +43,6 @@ GATEWAY_PATH, GATEWAY_TIME = "requestPath", "responseTime"
 ENVELOPE = ("responseData", "data", "dataObject")
 USER_ID, USER_DEVICE = "id", "idfdt"
 
-_ARRAY_OPTIONS = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
-
 # Reasons for setting a record aside.
 MALFORMED = "malformed"
 NO_DEVICE = "no_device"
@@ -78,8 +75,8 @@ def classify_clicks(df: DataFrame, text: str = "text",
     p = F.col("_p")
     obj = is_object(p)
     df = df.select("*", obj.alias("_obj"),
-                   F.when(obj, p[CLICK_DEVICE]).alias("device_id"),
-                   F.when(obj, p[CLICK_CREATIVE]).alias("creative_id"),
+                   F.when(obj, number_text(p[CLICK_DEVICE], F.col(text), CLICK_DEVICE)).alias("device_id"),
+                   F.when(obj, number_text(p[CLICK_CREATIVE], F.col(text), CLICK_CREATIVE)).alias("creative_id"),
                    F.when(obj, p[CLICK_COUNTRY]).alias("country"),
                    F.when(obj, json_long(p[CLICK_TIME])).alias("click_ts"))
     obj, device, creative, country, ts = (F.col(c) for c in ("_obj", "device_id", "creative_id", "country", "click_ts"))
@@ -97,13 +94,10 @@ def classify_clicks(df: DataFrame, text: str = "text",
 def _unwrap_level(df: DataFrame, text: Column, fields: Sequence[str], name: str, guard: Column) -> DataFrame:
     """Parse one envelope level and record, as plain columns, whether it is an
     object (``{name}_obj``) and a non-empty one (``{name}_ok``)."""
-    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
-                      T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields])), _ARRAY_OPTIONS)
-    df = df.select("*", F.when(guard, text).alias(f"{name}_text"), F.explode(F.array(F.when(guard, arr))).alias(f"{name}_arr"))
-    a, t = F.col(f"{name}_arr"), F.col(f"{name}_text")
-    obj = (F.size(a) == 1) & a.getItem(0).isNotNull()
-    return df.select(*[c for c in df.columns if c != f"{name}_arr"],
-                     F.when(obj, a.getItem(0)).alias(name),
+    df = df.select("*", F.when(guard, text).alias(f"{name}_text"),
+                   F.explode(F.array(F.when(guard, parse_whole_object(text, fields)))).alias(name))
+    t, obj = F.col(f"{name}_text"), F.col(name).isNotNull()
+    return df.select(*df.columns,
                      F.coalesce(guard & obj & ~is_empty_object_text(t), F.lit(False)).alias(f"{name}_ok"),
                      F.coalesce(guard & t.isNotNull() & ~F.coalesce(obj, F.lit(False)), F.lit(False)).alias(f"{name}_bad"))
 

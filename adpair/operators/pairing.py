@@ -22,68 +22,54 @@ and did not itself complete a pair.  So:
 That is ``lag`` plus a running ``max`` over one window: one shuffle by key,
 one sort, and everything inside the JVM.
 
-Hot keys
---------
+Time chunks
+-----------
 A single key (a placeholder device id, say) may hold a large share of all
-rows.  Rows of the keys named in ``hot_keys`` are split into time chunks of
-``chunk_ms`` so that no task holds a whole hot key.  Inside a chunk every
-row after the chunk's first break is settled locally; only the rows before
-it depend on how the previous chunk ended, which is one bit (does its last
-row wait?).  That bit is a composition of per-chunk functions of one bit
-(constant, identity or flip), resolved exactly with running aggregates over
-one summary row per chunk, and joined back to the few unsettled rows.
+rows.  The rows of every key are therefore divided into time chunks, so that
+no task holds a whole key.  Inside a chunk every row after the chunk's first
+break is settled; only the rows before it depend on how the previous chunk
+ended, which is one bit (does its last row wait?).  That bit is a composition
+of per-chunk functions of one bit (constant, identity or flip), resolved
+exactly with running aggregates over one summary row per chunk, and joined
+back to the chunk's rows where they already are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _UNBOUNDED = Window.unboundedPreceding
-
-
-def find_hot_keys(rows: DataFrame, key: str = "device_id", min_rows: int = 5_000_000,
-                  max_keys: int = 64) -> list:
-    """Keys with at least ``min_rows`` rows, at most ``max_keys`` of them.
-
-    The count is a partial (map-side) aggregation; only the top ``max_keys``
-    keys reach the driver, so the result has a fixed size bound."""
-    top = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") >= min_rows).orderBy(F.col("_n").desc(), F.col(key)).limit(max_keys))
-    return [r[0] for r in top.collect()]
+CHUNK_MS = 3_600_000
 
 
 def walk(rows: DataFrame, *, key: str = "device_id", side: str = "side", left: str = "click",
          order: Sequence[str] = ("ts",), ties: Sequence[str] = ("partition", "offset"),
          ttl_ms: int | None = None, gap: str | None = None, dedupe: bool = True,
-         hot_keys: Sequence | None = None, chunk_ms: int = 3_600_000) -> DataFrame:
+         chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Run the pair-once walk and return one row per input row (copies removed).
 
     Rows are ordered per ``key`` by ``order``, then rows of side ``left``
     before the others, then ``ties``.  ``ttl_ms`` (None: no limit) is tested
     on column ``gap`` (default: the first order column, which must be a
     number such as epoch milliseconds).  With ``dedupe``, rows equal in
-    ``side`` and ``ties`` count once.
-
-    Output: the key, ``side``, ``row`` (struct of all other input columns),
-    ``gap`` (the row's value of the limit column), ``waiting`` (the row is left waiting after it is handled), ``partner``
-    (the row it completed a pair with, else null), ``next_side`` and
-    ``next_gap`` (the next row of the key, null at the end) and ``last``
-    (true on the key's last row).
+    ``side`` and ``ties`` count once.  ``chunk_ms`` is the length of the
+    chunks by the first order column; it does not change the result.
+
+    Output: the key, ``side``, ``chunk``, ``row`` (struct of all other input
+    columns), ``gap`` (the row's value of the limit column), ``waiting`` (the
+    row is left waiting after it is handled), ``partner`` (the row it completed
+    a pair with, else null), ``next_side`` and ``next_gap`` (the next row of the
+    key, null at the end) and ``last`` (true on the key's last row).
     """
     gap = gap or order[0]
     payload = [c for c in rows.columns if c != side and c != key]
-    hot = list(hot_keys or [])
-    if hot:
-        chunk = F.when(F.col(key).isin(hot), F.floor(F.col(order[0]) / F.lit(chunk_ms))).otherwise(F.lit(0))
-    else:
-        chunk = F.lit(0)
     r = rows.select(F.col(key), F.col(side), *[F.col(c) for c in payload],
                     (F.col(side) != F.lit(left)).cast("int").alias("_rank"),
-                    chunk.cast("bigint").alias("_chunk"),
+                    F.floor(F.col(order[0]) / F.lit(chunk_ms)).cast("bigint").alias("_chunk"),
                     F.col(gap).alias("_gap"),
                     F.struct(*[F.col(c) for c in payload]).alias("row"))
     w = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c) for c in order], F.col("_rank"),
@@ -104,69 +90,46 @@ def walk(rows: DataFrame, *, key: str = "device_id", side: str = "side", left: s
                  F.lead(side).over(w).alias("next_side"), F.lead("_gap").over(w).alias("next_gap"))
     r = r.select("*", F.max(F.when(F.col("_brk"), F.col("_rn"))).over(running).alias("_start"),
                  F.first(side).over(running).alias("_f_side"), F.first("_gap").over(running).alias("_f_gap"))
-    local_waiting = ((F.col("_rn") - F.col("_start")) % 2) == 0
-    r = r.select("*", local_waiting.alias("_lw"))
-
-    out_cols = [key, side, "row", "gap", "waiting", "partner", "next_side", "next_gap", "last"]
-    settled = r
-    if hot:
-        settled = r.where(~(F.col(key).isin(hot) & (F.col("_start") == 1)))
-    settled = settled.select(
-        F.col(key), F.col(side), F.col("row"), F.col("_gap").alias("gap"), F.col("_lw").alias("waiting"),
-        F.when(~F.col("_lw"), F.col("_prev")).alias("partner"),
-        F.col("next_side"), F.col("next_gap"), F.col("next_side").isNull().alias("last"))
-    if not hot:
-        return settled
-
-    # Hot keys: one summary row per chunk (its last row), then a one-bit carry per chunk.
-    summary = r.where(F.col(key).isin(hot) & F.col("next_side").isNull()).select(
+
+    j = r.join(_carried(r, key, side, ttl_ms), [key, "_chunk"])
+    # Rows before the chunk's second break follow from how the chunk before ended.
+    shifted = (F.col("_start") == 1) & F.col("_f_pairs")
+    waiting = ((F.col("_rn") - F.col("_start") + shifted.cast("int")) % 2) == 0
+    ends = F.col("next_side").isNull()
+    return j.select(
+        F.col(key), F.col(side), F.col("_chunk").alias("chunk"), F.col("row"), F.col("_gap").alias("gap"), waiting.alias("waiting"),
+        F.when(~waiting, F.when(F.col("_rn") == 1, F.col("_p_row")).otherwise(F.col("_prev"))).alias("partner"),
+        F.when(ends, F.col("_n_side")).otherwise(F.col("next_side")).alias("next_side"),
+        F.when(ends, F.col("_n_gap")).otherwise(F.col("next_gap")).alias("next_gap"),
+        (ends & F.col("_n_side").isNull()).alias("last"))
+
+
+def _carried(r: DataFrame, key: str, side: str, ttl_ms: int | None) -> DataFrame:
+    """Per chunk: whether its first row pairs with the last one before it, that
+    row, and the first row after the chunk."""
+    summary = r.where(F.col("next_side").isNull()).select(
         F.col(key), F.col("_chunk"), F.col("_rn").alias("_n"), (F.col("_start") > 1).alias("_later_brk"),
-        F.col("_lw").alias("_l_wait"), F.col(side).alias("_l_side"), F.col("_gap").alias("_l_gap"),
+        (((F.col("_rn") - F.col("_start")) % 2) == 0).alias("_l_wait"), F.col(side).alias("_l_side"), F.col("_gap").alias("_l_gap"),
         F.col("row").alias("_l_row"), F.col("_f_side"), F.col("_f_gap"))
-    w2 = Window.partitionBy(key).orderBy("_chunk")
-    run2 = w2.rowsBetween(_UNBOUNDED, Window.currentRow)
-    p_side = F.lag("_l_side").over(w2)
-    cond = p_side.isNotNull() & (p_side != F.col("_f_side"))
+    w = Window.partitionBy(key).orderBy("_chunk")
+    running = w.rowsBetween(_UNBOUNDED, Window.currentRow)
+    before = F.lag("_l_side").over(w)
+    cond = before.isNotNull() & (before != F.col("_f_side"))
     if ttl_ms is not None:
-        cond = cond & ((F.col("_f_gap") - F.lag("_l_gap").over(w2)) <= F.lit(ttl_ms))
-    summary = summary.select("*", F.coalesce(cond, F.lit(False)).alias("_cond"),
-                             F.lag("_l_row").over(w2).alias("_p_row"),
-                             F.lead("_f_side").over(w2).alias("_n_side"),
-                             F.lead("_f_gap").over(w2).alias("_n_gap"))
+        cond = cond & ((F.col("_f_gap") - F.lag("_l_gap").over(w)) <= F.lit(ttl_ms))
+    summary = summary.select("*", F.coalesce(cond, F.lit(False)).alias("_cond"), F.lag("_l_row").over(w).alias("_p_row"),
+                             F.lead("_f_side").over(w).alias("_n_side"), F.lead("_f_gap").over(w).alias("_n_gap"))
     const = F.col("_later_brk") | ~F.col("_cond")
     value = F.when(F.col("_later_brk"), F.col("_l_wait")).otherwise((F.col("_n") % 2) == 1)
     flip = F.when(const, F.lit(0)).otherwise(F.col("_n") % 2)
-    summary = summary.select("*", const.alias("_const"), value.alias("_v"),
-                             F.sum(flip).over(run2).alias("_P"))
-    summary = summary.select("*", F.last(F.when(F.col("_const"), F.col("_v")), ignorenulls=True).over(run2).alias("_av"),
-                             F.last(F.when(F.col("_const"), F.col("_P")), ignorenulls=True).over(run2).alias("_aP"))
-    last_wait = F.col("_av") != (((F.col("_P") - F.col("_aP")) % 2) == 1)
+    summary = summary.select("*", const.alias("_const"), value.alias("_v"), F.sum(flip).over(running).alias("_flips"))
+    last_known = lambda c: F.last(F.when(F.col("_const"), F.col(c)), ignorenulls=True).over(running)
+    summary = summary.select("*", last_known("_v").alias("_at"), last_known("_flips").alias("_at_flips"))
+    last_wait = F.col("_at") != (((F.col("_flips") - F.col("_at_flips")) % 2) == 1)
     summary = summary.select("*", last_wait.alias("_last_wait"))
-    summary = summary.select(F.col(key), F.col("_chunk"),
-                             (F.col("_cond") & F.coalesce(F.lag("_last_wait").over(w2), F.lit(False))).alias("_f_pairs"),
-                             F.col("_p_row"), F.col("_n_side"), F.col("_n_gap"))
-
-    prefix = r.where(F.col(key).isin(hot) & (F.col("_start") == 1)).join(summary, [key, "_chunk"], "inner")
-    waiting = F.when(F.col("_f_pairs"), (F.col("_rn") % 2) == 0).otherwise((F.col("_rn") % 2) == 1)
-    partner = F.when(F.col("_rn") == 1, F.col("_p_row")).otherwise(F.col("_prev"))
-    chunk_last = F.col("next_side").isNull()
-    fixed = prefix.select(
-        F.col(key), F.col(side), F.col("row"), F.col("_gap").alias("gap"), waiting.alias("waiting"),
-        F.when(~waiting, partner).alias("partner"),
-        F.when(chunk_last, F.col("_n_side")).otherwise(F.col("next_side")).alias("next_side"),
-        F.when(chunk_last, F.col("_n_gap")).otherwise(F.col("next_gap")).alias("next_gap"),
-        (chunk_last & F.col("_n_side").isNull()).alias("last"))
-    # Settled rows of hot keys that end a chunk look past the chunk for the next row.
-    nxt = summary.select(key, "_chunk", "_n_side", "_n_gap")
-    settled_hot = (r.where(F.col(key).isin(hot) & (F.col("_start") > 1) & F.col("next_side").isNull())
-                   .join(nxt, [key, "_chunk"], "inner")
-                   .select(F.col(key), F.col(side), F.col("row"), F.col("_gap").alias("gap"),
-                           F.col("_lw").alias("waiting"),
-                           F.when(~F.col("_lw"), F.col("_prev")).alias("partner"),
-                           F.col("_n_side").alias("next_side"), F.col("_n_gap").alias("next_gap"),
-                           F.col("_n_side").isNull().alias("last")))
-    settled = settled.where(~(F.col(key).isin(hot) & F.col("next_side").isNull()))
-    return settled.select(*out_cols).unionByName(fixed.select(*out_cols)).unionByName(settled_hot.select(*out_cols))
+    return summary.select(F.col(key), F.col("_chunk"),
+                          (F.col("_cond") & F.coalesce(F.lag("_last_wait").over(w), F.lit(False))).alias("_f_pairs"),
+                          F.col("_p_row"), F.col("_n_side"), F.col("_n_gap"))
 
 
 def pairs_from_walk(walked: DataFrame, *, key: str = "device_id", side: str = "side",
@@ -186,17 +149,23 @@ def pair_once(rows: DataFrame, **kwargs) -> DataFrame:
     return pairs_from_walk(walk(rows, **kwargs), **names)
 
 
+def is_unmatched(ttl_ms: int | None = None) -> Column:
+    """Whether a row of a walk is in no pair: it waits, and the next row of its
+    key does not take it."""
+    taken = F.col("next_side").isNotNull() & (F.col("next_side") != F.col("side"))
+    if ttl_ms is not None:
+        taken = taken & ((F.col("next_gap") - F.col("gap")) <= F.lit(ttl_ms))
+    return F.col("waiting") & ~F.coalesce(taken, F.lit(False))
+
+
 def unmatched(walked: DataFrame, *, ttl_ms: int | None = None) -> DataFrame:
     """Rows in no pair, with ``reason``: 'replaced' (the next row of the key
     is from the same side), 'expired' (from the other side but more than
     ``ttl_ms`` later) or 'pending' (the key's last row)."""
-    taken = F.col("next_side").isNotNull() & (F.col("next_side") != F.col("side"))
-    if ttl_ms is not None:
-        taken = taken & ((F.col("next_gap") - F.col("gap")) <= F.lit(ttl_ms))
     reason = (F.when(F.col("next_side").isNull(), F.lit("pending"))
               .when(F.col("next_side") == F.col("side"), F.lit("replaced"))
               .otherwise(F.lit("expired")))
-    return walked.where(F.col("waiting") & ~F.coalesce(taken, F.lit(False))).select("*", reason.alias("reason"))
+    return walked.where(is_unmatched(ttl_ms)).select("*", reason.alias("reason"))
 
 
 # --- Timer expiry, as the deployed job is written ------------------------------------------

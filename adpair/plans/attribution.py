@@ -6,61 +6,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpair.sinks.index import DEFAULT_INDEX
 from adpair.operators.documents import documents, encode, index_action
 from adpair.operators.pairing import (
-    find_hot_keys,
+    CHUNK_MS,
     pair_once_timer,
     pairs_from_walk,
+    is_unmatched,
     side_columns,
     unmatched,
     walk,
 )
-from adpair.plans.feeds import _clean_pair
+from adpair.plans.feeds import clean_pair, reject_rows
 from adpair.plans.inputs import broker_millis, tagged
+from adpair.session import scratch_path, stored
+from adpair.sinks.index import DEFAULT_INDEX, write_index
+from adpair.sinks.quarantine import write_quarantine
 
 TTL_MS = 1_200_000  # 20 minutes: how long a click or registration waits for its partner
+HOUR_MS, DAY_MS = 3_600_000, 86_400_000
 PAIR_ORDER = ("ts",)
 PAIR_TIES = ("partition", "offset")
 
 
-def hot_device_keys(spark: SparkSession, tables: str, min_rows: int | None = None, max_keys: int = 64) -> list:
-    """Devices that hold so many rows that one task should not walk them whole.
+def walked(spark: SparkSession, tables: str, ttl_ms: int | None = TTL_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """The pair-once walk over both topics, one row per distinct eligible record."""
+    return walk(tagged(spark, tables), ttl_ms=ttl_ms, order=PAIR_ORDER, ties=PAIR_TIES, chunk_ms=chunk_ms)
 
-    ``min_rows`` defaults to ``spark.adpair.hotKeyRows`` (5,000,000)."""
-    if min_rows is None:
-        min_rows = int(spark.conf.get("spark.adpair.hotKeyRows", "5000000"))
-    return find_hot_keys(tagged(spark, tables).select("device_id"), "device_id", min_rows, max_keys)
 
-
-def walked(spark: SparkSession, tables: str, ttl_ms: int | None = TTL_MS, hot_keys=None,
-           chunk_ms: int | None = None) -> DataFrame:
-    """The pair-once walk over both topics, one row per distinct eligible record.
-
-    When ``hot_keys`` is not given and the session sets
-    ``spark.adpair.hotKeyRows``, devices above that many rows are found
-    first and split into chunks of ``spark.adpair.hotKeyChunkMs`` (default
-    one hour) across tasks."""
-    if hot_keys is None and spark.conf.get("spark.adpair.hotKeyRows", None):
-        hot_keys = hot_device_keys(spark, tables)
-    if chunk_ms is None:
-        chunk_ms = int(spark.conf.get("spark.adpair.hotKeyChunkMs", "3600000"))
-    return walk(tagged(spark, tables), ttl_ms=ttl_ms, order=PAIR_ORDER, ties=PAIR_TIES,
-                hot_keys=hot_keys, chunk_ms=chunk_ms)
-
-
-def _pairs(spark: SparkSession, tables: str, ttl_ms: int | None, hot_keys=None) -> DataFrame:
-    return side_columns(pairs_from_walk(walked(spark, tables, ttl_ms, hot_keys)))
-
-
-def pair_once_ttl(spark: SparkSession, tables: str, ttl_ms: int = TTL_MS, hot_keys=None) -> DataFrame:
+def pair_once_ttl(spark: SparkSession, tables: str, ttl_ms: int | None = TTL_MS) -> DataFrame:
     """Pairs under the 20-minute rule, the default attribution rule."""
-    return _pairs(spark, tables, ttl_ms, hot_keys)
+    return side_columns(pairs_from_walk(walked(spark, tables, ttl_ms)))
 
 
-def pair_once(spark: SparkSession, tables: str, hot_keys=None) -> DataFrame:
+def pair_once(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs with no time limit: the expiry the deployed job effectively has."""
-    return _pairs(spark, tables, None, hot_keys)
+    return pair_once_ttl(spark, tables, None)
+
+
+def chunk_report(spark: SparkSession, tables: str, chunk_ms: int = CHUNK_MS) -> DataFrame:
+    """How the 20-minute rule's join divided the rows of each device into time
+    chunks and tasks, to choose the chunk length for busy devices."""
+    rows = walked(spark, tables, chunk_ms=chunk_ms).select("device_id", "chunk", F.spark_partition_id().alias("task"))
+    parts = rows.groupBy("device_id", "task").agg(F.count("*").alias("n"), F.countDistinct("chunk").alias("chunks"))
+    return parts.groupBy("device_id").agg(
+        F.sum("n").alias("row_count"), F.sum("chunks").alias("chunks"), F.count("*").alias("tasks"),
+        F.max("n").alias("max_task_rows"), F.lit(chunk_ms).cast("bigint").alias("chunk_ms"))
 
 
 def pair_once_timer_pairs(spark: SparkSession, tables: str, ttl_ms: int = TTL_MS) -> DataFrame:
@@ -70,11 +60,12 @@ def pair_once_timer_pairs(spark: SparkSession, tables: str, ttl_ms: int = TTL_MS
 
 def expiry_mode_counts(spark: SparkSession, tables: str, ttl_ms: int = TTL_MS) -> DataFrame:
     """How many attributions each expiry rule yields on the same topics."""
-    counts = [pair_once(spark, tables).select(F.lit("none").alias("mode")),
-              pair_once_ttl(spark, tables, ttl_ms).select(F.lit("gap").alias("mode")),
-              pair_once_timer_pairs(spark, tables, ttl_ms).select(F.lit("timer").alias("mode"))]
-    rows = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return rows.groupBy("mode").agg(F.count(F.lit(1)).alias("pairs"))
+    rows = stored(tagged(spark, tables), "tagged")
+    rule = {"order": PAIR_ORDER, "ties": PAIR_TIES}
+    modes = {"none": pairs_from_walk(walk(rows, **rule)), "gap": pairs_from_walk(walk(rows, ttl_ms=ttl_ms, **rule)),
+             "timer": pair_once_timer(rows, ttl_ms=ttl_ms, **rule)}
+    counts = [pairs.agg(F.lit(mode).alias("mode"), F.count("*").alias("pairs")) for mode, pairs in modes.items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 def pending_state(spark: SparkSession, tables: str, ttl_ms: int = TTL_MS) -> DataFrame:
@@ -102,9 +93,9 @@ def organic_registrations(spark: SparkSession, tables: str, ttl_ms: int = TTL_MS
                     F.col("row.user_id").alias("user_id"), "device_id", F.col("row.ts").alias("reg_ts"))
 
 
-def attribution_documents(spark: SparkSession, tables: str, ttl_ms: int = TTL_MS, hot_keys=None) -> DataFrame:
+def attribution_documents(spark: SparkSession, tables: str, ttl_ms: int = TTL_MS) -> DataFrame:
     """Index documents of the 20-minute pairs, with replay-safe ids."""
-    return documents(pair_once_ttl(spark, tables, ttl_ms, hot_keys))
+    return documents(pair_once_ttl(spark, tables, ttl_ms))
 
 
 def json_encode(spark: SparkSession, tables: str) -> DataFrame:
@@ -119,22 +110,65 @@ def index_actions(spark: SparkSession, tables: str, index: str = DEFAULT_INDEX)
     return d.select("doc_id", index_action(index, F.col("doc_id")).alias("action"), encode(d).alias("source"))
 
 
-def attribution_as_run(spark: SparkSession, tables: str) -> DataFrame:
-    """The deployed job replayed: broker-time order, no expiry."""
+def pairs_as_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of the deployed job: broker-time order, no expiry."""
     rows = tagged(spark, tables, keep=("timestamp",)).withColumn("_arrival", broker_millis())
     w = walk(rows.drop("timestamp"), order=("_arrival",), ties=PAIR_TIES, ttl_ms=None)
-    return side_columns(pairs_from_walk(w)).select("user_id", "creative_id", "country",
-                                                    F.col("reg_ts").alias("ts"))
+    return side_columns(pairs_from_walk(w))
+
+
+def attribution_as_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The deployed job replayed."""
+    return pairs_as_run(spark, tables).select("user_id", "creative_id", "country", F.col("reg_ts").alias("ts"))
+
+
+def cutover_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """What replacing the deployed job by the 20-minute rule does to each
+    registration: its attribution stays the same, is changed, lost or gained."""
+    def side(pairs: DataFrame, name: str) -> DataFrame:
+        return pairs.select("reg_partition", "reg_offset", F.struct("user_id", "reg_ts", "creative_id", "country").alias(name))
+
+    both = side(pairs_as_run(spark, tables), "old").join(
+        side(pair_once_ttl(spark, tables), "new"), ["reg_partition", "reg_offset"], "full")
+    alike = (F.col("old.creative_id") == F.col("new.creative_id")) & (F.col("old.country") == F.col("new.country"))
+    change = (F.when(F.col("new").isNull(), "lost").when(F.col("old").isNull(), "gained")
+              .when(alike, "same").otherwise("changed"))
+    return both.select(
+        "reg_partition", "reg_offset", *(F.coalesce(f"old.{c}", f"new.{c}").alias(c) for c in ("user_id", "reg_ts")),
+        *(F.col(f"{name}.{c}").alias(f"{name}_{c}") for name in ("old", "new") for c in ("creative_id", "country")),
+        change.alias("change"))
+
+
+def multi_touch_credit(spark: SparkSession, tables: str, window_ms: int = TTL_MS) -> DataFrame:
+    """Credit for each new user shared among all ads clicked on the device in
+    the 20 minutes before registering, next to first-click and last-click credit.
+
+    Clicks and registrations meet by device and time slot, so that a device
+    with very many rows is spread over tasks."""
+    clicks, registrations = clean_pair(spark, tables)
+    slot = lambda ts: F.floor(F.col(ts) / window_ms)
+    users = registrations.groupBy("user_id").agg(F.min(F.struct("reg_ts", "partition", "offset", "device_id")).alias("at")).select(
+        "user_id", "at.reg_ts", "at.device_id")
+    users = users.withColumn("slot", F.explode(F.array(slot("reg_ts"), slot("reg_ts") - 1)))
+    seen = clicks.select("device_id", "creative_id", "click_ts", slot("click_ts").alias("slot")).distinct()
+    touches = users.join(seen, ["device_id", "slot"]).where(F.col("click_ts").between(F.col("reg_ts") - window_ms, F.col("reg_ts")))
+    by_ad = touches.groupBy("user_id", "creative_id").agg(
+        F.count("*").alias("n"), F.min("click_ts").alias("first"), F.max("click_ts").alias("last"))
+    by_user = by_ad.groupBy("user_id").agg(
+        F.sum("n").alias("total"), F.min(F.struct("first", "creative_id")).alias("earliest"),
+        F.min(F.struct(-F.col("last"), "creative_id")).alias("latest"))
+    return by_ad.join(by_user, "user_id").groupBy("creative_id").agg(
+        F.count("*").alias("users"), F.sum(F.col("n") / F.col("total")).alias("credit"),
+        F.count_if(F.col("earliest.creative_id") == F.col("creative_id")).alias("first_touches"),
+        F.count_if(F.col("latest.creative_id") == F.col("creative_id")).alias("last_touches"))
 
 
 def creative_match_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Share of each creative's eligible clicks that were attributed."""
-    c, _ = _clean_pair(spark, tables)
-    clicks = c.groupBy("creative_id").agg(F.count(F.lit(1)).alias("clicks"))
-    attributed = pair_once_ttl(spark, tables).groupBy("creative_id").agg(F.count(F.lit(1)).alias("attributed"))
-    j = clicks.join(attributed, "creative_id", "left")
-    return j.select("creative_id", "clicks", F.coalesce("attributed", F.lit(0)).alias("attributed"),
-                    (F.coalesce("attributed", F.lit(0)) / F.col("clicks")).alias("rate"))
+    w = walked(spark, tables).where(F.col("side") == "click")
+    attributed = F.count(F.when(~is_unmatched(TTL_MS), F.lit(1)))
+    return w.groupBy(F.col("row.creative_id").alias("creative_id")).agg(
+        F.count("*").alias("clicks"), attributed.alias("attributed"), (attributed / F.count("*")).alias("rate"))
 
 
 def time_to_register_quantiles(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
@@ -148,7 +182,7 @@ def time_to_register_quantiles(spark: SparkSession, tables: str, accuracy: int =
 def attribution_counts_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Daily attributions and distinct users per creative and country (UTC days)."""
     d = attribution_documents(spark, tables)
-    day = F.to_date(F.timestamp_millis("ts"))
+    day = F.date_from_unix_date(F.floor(F.col("ts") / DAY_MS).cast("int"))
     return d.groupBy(day.alias("day"), "creative_id", "country").agg(
         F.count(F.lit(1)).alias("attributions"), F.countDistinct("user_id").alias("users"))
 
@@ -156,14 +190,14 @@ def attribution_counts_daily(spark: SparkSession, tables: str) -> DataFrame:
 def send_time_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Attributions and distinct users by country and UTC hour of registration."""
     d = attribution_documents(spark, tables)
-    hour = F.hour(F.timestamp_millis("ts")).cast("int")
+    hour = F.floor(F.pmod("ts", F.lit(DAY_MS)) / HOUR_MS).cast("int")
     return d.groupBy("country", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("attributions"), F.countDistinct("user_id").alias("users"))
 
 
 def attribution_backfill(spark: SparkSession, tables: str, index: str = DEFAULT_INDEX,
                          index_options: dict | None = None, bulk_path: str | None = None,
-                         quarantine: str | None = None, hot_keys=None) -> DataFrame:
+                         quarantine: str | None = None) -> DataFrame:
     """Attribute registrations over the whole retained topics in one batch.
 
     Quarantines unusable records with their reason, writes one document per
@@ -173,15 +207,9 @@ def attribution_backfill(spark: SparkSession, tables: str, index: str = DEFAULT_
 
     ``index_options`` go to the index writer (for example ``hosts`` and
     ``auth``); without them the bulk requests are written as files below
-    ``bulk_path``.  ``hot_keys`` lists device ids to split across tasks
-    (see :func:`hot_device_keys`)."""
-    from adpair.plans.feeds import reject_rows
-    from adpair.session import scratch_path
-    from adpair.sinks.index import write_index
-    from adpair.sinks.quarantine import write_quarantine
-
+    ``bulk_path``."""
     write_quarantine(reject_rows(spark, tables, with_text=True), quarantine or scratch_path(spark, "quarantine"))
-    docs = attribution_documents(spark, tables, hot_keys=hot_keys)
-    opts = dict(index_options or {"transport": "file", "path": bulk_path or scratch_path(spark, "index-backfill")})
+    docs = stored(attribution_documents(spark, tables), "documents")
+    opts = dict(index_options or {"path": bulk_path or scratch_path(spark, "index-backfill")})
     write_index(docs, index, **opts)
     return docs

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adpair.functions.json import is_object, parse_object
 from adpair.operators.clean import clicks, registrations, set_aside, tagged_union
+from adpair.operators.components import connected_components
 from adpair.plans.inputs import (
     CLICK_TOPIC,
     FEEDS,
@@ -21,7 +22,7 @@ from adpair.plans.inputs import (
     classified_gateway,
     topic,
 )
-from adpair.session import scratch_path
+from adpair.session import scratch_path, stored
 from adpair.sinks.quarantine import write_quarantine
 from adpair.sources.topics import decode_records, distinct_records, records_from_offsets
 
@@ -75,8 +76,7 @@ def rejects(spark: SparkSession, tables: str, quarantine: str | None = None) ->
     Writes to ``quarantine`` (default: a new folder below the checkpoint
     root) and returns the quarantined rows as written."""
     path = quarantine or scratch_path(spark, "quarantine-topics")
-    write_quarantine(reject_rows(spark, tables, with_text=True), path)
-    return spark.read.parquet(path).select("feed", *ID, "reason")
+    return write_quarantine(reject_rows(spark, tables, with_text=True), path).select("feed", *ID, "reason")
 
 
 def reject_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,10 +101,9 @@ def partition_offsets(spark: SparkSession, tables: str) -> DataFrame:
     """Offset ranges, counts and broker-time ranges per topic partition."""
     parts = []
     for feed, t in FEEDS:
-        r = distinct_records(topic(spark, tables, t).select(*ID, "value", "timestamp"))
+        r = distinct_records(topic(spark, tables, t).select(*ID, F.col("value").isNull().alias("is_null"), "timestamp"))
         parts.append(r.groupBy("partition").agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("null_values"),
+            F.count(F.lit(1)).alias("records"), F.count_if("is_null").alias("null_values"),
             F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
             F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
             .select(F.lit(feed).alias("feed"), "*"))
@@ -119,9 +118,8 @@ def retry_copies(spark: SparkSession, tables: str) -> DataFrame:
     record of a group is found with one aggregate, not by sorting groups."""
     parts = []
     for feed, t in FEEDS:
-        r = distinct_records(topic(spark, tables, t).where(F.col("value").isNotNull())
-                             .select(*ID, "value", "timestamp"))
-        r = r.select(*ID, "timestamp", F.sha2(F.col("value"), 256).alias("_h"), F.length("value").alias("_len"))
+        r = distinct_records(topic(spark, tables, t).where(F.col("value").isNotNull()).select(
+            *ID, "timestamp", F.sha2(F.col("value"), 256).alias("_h"), F.length("value").alias("_len")))
         first = r.groupBy("_h", "_len").agg(
             F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
             F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
@@ -133,7 +131,7 @@ def retry_copies(spark: SparkSession, tables: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _clean_pair(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()):
+def clean_pair(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()):
     c = clicks(classified_clicks(topic(spark, tables, CLICK_TOPIC), keep), extra=keep).dropDuplicates(ID)
     g = registrations(classified_gateway(topic(spark, tables, GATEWAY_TOPIC), keep), extra=keep).dropDuplicates(ID)
     return c, g
@@ -141,7 +139,7 @@ def _clean_pair(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()):
 
 def hot_devices(spark: SparkSession, tables: str, top: int = 20) -> DataFrame:
     """The devices with the most eligible events (clicks + registrations)."""
-    c, g = _clean_pair(spark, tables)
+    c, g = clean_pair(spark, tables)
     counts = (c.select("device_id", F.lit(1).alias("c"), F.lit(0).alias("r"))
               .unionByName(g.select("device_id", F.lit(0).alias("c"), F.lit(1).alias("r")))
               .groupBy("device_id").agg(F.sum("c").cast("bigint").alias("clicks"),
@@ -153,7 +151,7 @@ def hot_devices(spark: SparkSession, tables: str, top: int = 20) -> DataFrame:
 
 def shared_devices(spark: SparkSession, tables: str) -> DataFrame:
     """Devices that registered two or more distinct users."""
-    _, g = _clean_pair(spark, tables)
+    _, g = clean_pair(spark, tables)
     return (g.groupBy("device_id").agg(F.countDistinct("user_id").alias("users"),
                                        F.count(F.lit(1)).alias("registrations"))
             .where(F.col("users") >= 2))
@@ -161,7 +159,7 @@ def shared_devices(spark: SparkSession, tables: str) -> DataFrame:
 
 def device_case_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Device ids that match across feeds only when ASCII case is ignored."""
-    c, g = _clean_pair(spark, tables)
+    c, g = clean_pair(spark, tables)
     lower = F.translate(F.col("device_id"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     both = (c.select(lower.alias("device_lower"), "device_id", F.lit(1).alias("c"), F.lit(0).alias("r"))
             .unionByName(g.select(lower.alias("device_lower"), "device_id", F.lit(0).alias("c"), F.lit(1).alias("r"))))
@@ -175,7 +173,7 @@ def device_case_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def distinct_devices_approx(spark: SparkSession, tables: str, rsd: float = 0.02) -> DataFrame:
     """Clicks and an estimate of distinct devices per creative (HyperLogLog++)."""
-    c, _ = _clean_pair(spark, tables)
+    c, _ = clean_pair(spark, tables)
     return c.groupBy("creative_id").agg(F.count(F.lit(1)).alias("clicks"),
                                         F.approx_count_distinct("device_id", rsd).alias("devices"))
 
@@ -187,7 +185,7 @@ LATENESS_BUCKETS = (("negative", None, 0), ("0-1s", 0, 1_000), ("1s-1m", 1_000,
 
 def feed_lateness(spark: SparkSession, tables: str) -> DataFrame:
     """How late eligible events reach the topics, in fixed buckets."""
-    c, g = _clean_pair(spark, tables, keep=("timestamp",))
+    c, g = clean_pair(spark, tables, keep=("timestamp",))
     rows = (c.select(F.lit("click").alias("feed"), (broker_millis() - F.col("click_ts")).alias("late"))
             .unionByName(g.select(F.lit("gateway").alias("feed"), (broker_millis() - F.col("reg_ts")).alias("late"))))
     bucket = None
@@ -196,3 +194,22 @@ def feed_lateness(spark: SparkSession, tables: str) -> DataFrame:
             ((F.col("late") >= lo) & (F.col("late") < hi))
         bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
     return rows.groupBy("feed", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("records"))
+
+
+NO_DEVICE_ID = "00000000-0000-0000-0000-000000000000"
+
+
+def account_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """User accounts linked through shared devices, directly or in a chain.
+
+    The all-zero id that devices send with tracking disabled links nobody."""
+    seen = stored(envelope_unwrap(spark, tables).where("user_id > 0").select("user_id", "device_id").distinct(), "users")
+    on_device = seen.where((F.col("device_id") != "") & (F.col("device_id") != NO_DEVICE_ID))
+    firsts = on_device.groupBy("device_id").agg(F.min("user_id").alias("first"))
+    roots = connected_components(on_device.join(firsts, "device_id").select(F.col("user_id").alias("a"), F.col("first").alias("b")))
+    users = seen.select("user_id").distinct().join(roots.withColumnRenamed("node", "user_id"), "user_id", "left").select(
+        "user_id", F.coalesce("root", "user_id").alias("cluster_id"))
+    sizes = users.groupBy("cluster_id").agg(F.count("*").alias("users"))
+    devices = (firsts.join(users, F.col("first") == F.col("user_id")).groupBy("cluster_id").agg(F.count("*").alias("devices")))
+    return users.join(sizes.join(devices, "cluster_id", "left"), "cluster_id").select(
+        "user_id", "cluster_id", "users", F.coalesce("devices", F.lit(0)).cast("bigint").alias("devices"))

@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpair.sinks.index import DEFAULT_INDEX
 from adpair.operators.clean import classify_clicks, classify_gateway, clicks, registrations, set_aside, tagged_union
-from adpair.operators.documents import encode, index_action
+from adpair.operators.documents import encode, index_action, pair_doc_id
 from adpair.operators.pairing import pairs_from_walk, walk
 from adpair.plans.attribution import TTL_MS
-from adpair.session import scratch_path
-from adpair.sinks.index import register as register_index
+from adpair.session import scratch_path, stored
+from adpair.sinks.index import DEFAULT_INDEX, write_index
 from adpair.sinks.quarantine import write_quarantine
 from adpair.sources.files import export_text, read_lines
 
@@ -54,8 +53,8 @@ def rejects_files(spark: SparkSession, root: str, click_dir: str = CLICK_EXPORTS
                   gateway_dir: str = GATEWAY_EXPORTS, quarantine: str | None = None) -> DataFrame:
     """Quarantine export lines the file job cannot use, with the reason."""
     path = quarantine or scratch_path(spark, "quarantine-files")
-    write_quarantine(reject_lines(spark, root, click_dir, gateway_dir, with_text=True), path)
-    return spark.read.parquet(path).select("feed", *LINE_ID, "reason")
+    rows = reject_lines(spark, root, click_dir, gateway_dir, with_text=True)
+    return write_quarantine(rows, path).select("feed", *LINE_ID, "reason")
 
 
 def file_pairs(spark: SparkSession, root: str, click_dir: str = CLICK_EXPORTS,
@@ -80,14 +79,12 @@ def attribution_files(spark: SparkSession, root: str, click_dir: str = CLICK_EXP
     write_quarantine(reject_lines(spark, root, click_dir, gateway_dir, with_text=True),
                      quarantine or scratch_path(spark, "quarantine-files"))
     p = file_pairs(spark, root, click_dir, gateway_dir)
-    docs = p.select(F.col("right.user_id").alias("user_id"), F.col("left.creative_id").alias("creative_id"),
+    doc_id = pair_doc_id(["left.file", "left.line_no"], ["right.file", "right.line_no"])
+    docs = p.select(doc_id.alias("doc_id"), F.col("right.user_id").alias("user_id"), F.col("left.creative_id").alias("creative_id"),
                     F.col("left.country").alias("country"), F.col("right.ts").alias("ts"))
-    opts = dict(index_options or {"transport": "file", "path": bulk_path or scratch_path(spark, "index-files")})
-    register_index(spark)
-    # No document id: as in the file job, each pair is appended as a new document.
-    (docs.write.format("adpair_index").mode("append").option("index", index).option("id_column", "")
-     .options(**{k: str(v) for k, v in opts.items()}).save())
-    return docs
+    docs = stored(docs, "documents")
+    write_index(docs, index, **(index_options or {"path": bulk_path or scratch_path(spark, "index-files")}))
+    return docs.drop("doc_id")
 
 
 def file_index_requests(docs: DataFrame, index: str) -> DataFrame:

@@ -7,13 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpair.plans.attribution import attribution_documents
+from adpair.plans.attribution import DAY_MS, HOUR_MS, attribution_documents
 from adpair.plans.inputs import INDEX_TABLE, table
-from adpair.session import scratch_path
+from adpair.session import scratch_path, stored
 from adpair.sinks.index import DEFAULT_INDEX, read_bulk_files, write_index
 
 DOC = ["user_id", "creative_id", "country", "ts"]
-INDEX_NAME = DEFAULT_INDEX
 
 
 def _kept_copies(docs: DataFrame) -> DataFrame:
@@ -57,34 +56,48 @@ def merge_documents(existing: DataFrame, new: DataFrame) -> DataFrame:
 def index_upsert(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Merge the 20-minute attributions into the existing index by id and
     write the merged index as a table."""
-    merged = merge_documents(table(spark, tables, INDEX_TABLE), attribution_documents(spark, tables))
+    merged = merge_documents(table(spark, tables, INDEX_TABLE), stored(attribution_documents(spark, tables), "documents"))
     path = out or scratch_path(spark, "index-merged")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def promo_audience(spark: SparkSession, tables: str, creatives: Iterable[str] | None = None) -> DataFrame:
-    """Users who came from chosen creatives, with their latest attribution.
+def _all_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents of the index and of the 20-minute attributions."""
+    return (table(spark, tables, INDEX_TABLE).select(*DOC)
+            .unionByName(attribution_documents(spark, tables).select(*DOC)))
+
 
-    Per user: the document with the largest ts, ties by the smallest
+def latest_attributions(docs: DataFrame, creatives: Iterable[str] | None = None) -> DataFrame:
+    """Per user the document with the largest ts, ties by the smallest
     creative_id, then country.  ``min`` over a struct key is a partial
     aggregation, so a user with many documents costs no extra shuffle."""
-    docs = (table(spark, tables, INDEX_TABLE).select(*DOC)
-            .unionByName(attribution_documents(spark, tables).select(*DOC)))
     if creatives is not None:
         docs = docs.where(F.col("creative_id").isin(list(creatives)))
-    # Larger ts wins; on equal ts the smaller creative_id, then country, wins.
-    best = docs.groupBy("user_id").agg(F.min(F.struct((-F.col("ts")).alias("neg_ts"), "creative_id", "country",
-                                                      "ts")).alias("_b"))
-    return best.select("user_id", F.col("_b.creative_id").alias("creative_id"),
-                       F.col("_b.country").alias("country"), F.col("_b.ts").alias("ts"))
+    best = docs.groupBy("user_id").agg(F.min(F.struct((-F.col("ts")).alias("neg_ts"), "creative_id", "country", "ts")).alias("_b"))
+    return best.select("user_id", "_b.creative_id", "_b.country", "_b.ts")
+
+
+def promo_audience(spark: SparkSession, tables: str, creatives: Iterable[str] | None = None) -> DataFrame:
+    """Users who came from chosen creatives, with their latest attribution."""
+    return latest_attributions(_all_documents(spark, tables), creatives)
+
+
+def promo_schedule(spark: SparkSession, tables: str, creatives: Iterable[str] | None = None) -> DataFrame:
+    """The audience with the hour of day (UTC) at which to post: the one when
+    most attributed users of the country registered.  Written as a table."""
+    docs = stored(_all_documents(spark, tables), "documents")
+    hour = F.floor(F.pmod("ts", F.lit(DAY_MS)) / HOUR_MS).cast("int")
+    users = docs.groupBy("country", hour.alias("hour")).agg(F.countDistinct("user_id").alias("users"))
+    best = users.groupBy("country").agg(F.min(F.struct(-F.col("users"), "hour")).alias("at")).select(
+        "country", F.col("at.hour").alias("send_hour"))
+    audience = latest_attributions(docs, creatives).select("user_id", "creative_id", "country")
+    return stored(audience.join(best, "country").select("user_id", "creative_id", "country", "send_hour"), "promo-schedule")
 
 
-def index_sink_roundtrip(spark: SparkSession, tables: str, path: str | None = None,
-                         batch_rows: int = 500) -> DataFrame:
-    """Bulk-write the 20-minute attributions through the index writer (file
-    transport) and read back what the index would hold."""
+def index_sink_roundtrip(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Write the bulk requests of the 20-minute attributions as files and read
+    back what the index would hold."""
     target = path or scratch_path(spark, "index-bulk")
-    write_index(attribution_documents(spark, tables), INDEX_NAME, transport="file", path=target,
-                batch_rows=batch_rows)
+    write_index(attribution_documents(spark, tables), DEFAULT_INDEX, path=target)
     return read_bulk_files(spark, target, "user_id bigint, creative_id string, country string, ts bigint")

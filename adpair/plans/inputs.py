@@ -20,21 +20,8 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def topic(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A dumped topic, spread over the cores when its scan is under-split."""
-    return spread(table(spark, tables, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input whose scan has fewer splits than the session has cores.
-
-    JSON decoding is the costliest step and runs where the rows are read; a
-    file with one row group is one task.  A round-robin repartition then
-    lets every core decode.  Large inputs already have many more splits
-    than cores and are left as they are: no shuffle of raw payloads."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """A dumped topic."""
+    return table(spark, tables, name)
 
 
 def classified_clicks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

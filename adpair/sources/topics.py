@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adpair.functions.json import utf8_text
 
 RECORD_ID = ("partition", "offset")
+SCHEMA = "partition int, offset bigint, key binary, value binary, timestamp timestamp"
 
 
 def kafka_options(bootstrap_servers: str, topic: str, group_id_prefix: str | None = None,
@@ -28,8 +29,7 @@ def kafka_options(bootstrap_servers: str, topic: str, group_id_prefix: str | Non
     checkpoint; the start position applies only to a new checkpoint."""
     import json
 
-    opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
-            "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic}
     if group_id_prefix:
         opts["groupIdPrefix"] = group_id_prefix
     if isinstance(starting_offsets, Mapping):

@@ -6,12 +6,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adpair.sinks.index import DEFAULT_INDEX
 from adpair.operators.clean import classify_clicks, classify_gateway, clicks, registrations, set_aside, tagged_union
-from adpair.sinks.index import FORMAT as INDEX_FORMAT
-from adpair.sinks.index import register as register_index
+from adpair.sinks.index import DEFAULT_INDEX, write_index
 from adpair.sources.files import export_text, lines_of_files
-from adpair.streaming.jobs import TTL_MS, WATERMARK_DELAY, event_time
+from adpair.streaming.jobs import TTL_MS, WATERMARK_DELAY, documents_of, event_time
 from adpair.streaming.pairing import pair_stream, pairs_of
 
 LINE_ID = ("file", "line_no")
@@ -44,15 +42,10 @@ def start_file_attribution(spark: SparkSession, click_folder: str, gateway_folde
     t = tagged_union(sides[0], sides[1], LINE_ID, extra=("event_time",)).withColumnRenamed("file", "partition") \
         .withColumnRenamed("line_no", "offset")
     out = pair_stream(t, mode="gap", ttl_ms=ttl_ms)
-    register_index(spark)
-    opts = {k: str(v) for k, v in (index_options or {}).items()}
     rejects = set_aside(c, "click", LINE_ID, "text").unionByName(set_aside(g, "gateway", LINE_ID, "text"))
 
     def write_batch(batch, batch_id):
-        p = pairs_of(batch, partition_type="string")
-        docs = p.select("user_id", "creative_id", "country", F.col("reg_ts").alias("ts"))
-        docs.write.format(INDEX_FORMAT).mode("append").option("index", index).option("id_column", "") \
-            .options(**opts).save()
+        write_index(documents_of(pairs_of(batch, partition_type="string")), index, **(index_options or {}))
 
     if quarantine:
         (rejects.writeStream.format("parquet").option("path", quarantine)

@@ -1,14 +1,22 @@
 """Export-file reading, the index writer round trip and the index jobs."""
 
+import io
+import json
 import os
 import tempfile
+import urllib.error
+import urllib.request
 
+import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from adpair.operators.documents import index_action
 from adpair.plans import index
 from adpair.plans.files import text_source
-from adpair.sinks.index import read_bulk_files, write_index
+from adpair.sinks.index import _Bulk, read_bulk_files, write_index
+
+DOCUMENT = "user_id bigint, creative_id string, country string, ts bigint"
 
 
 def test_read_lines_keeps_bom_cr_and_blank_last_line(spark):
@@ -34,12 +42,67 @@ def test_index_writer_round_trip_and_replay(spark):
         [(f"c0:{i}-g0:{i}", 9007199254740993 + i, "cr_ü" if i % 2 else "cr_1", "US", 1_700_000_000_000 + i)
          for i in range(23)], "doc_id string, user_id bigint, creative_id string, country string, ts bigint")
     path = tempfile.mkdtemp(prefix="adpair-bulk-")
-    write_index(docs.repartition(3), "attr", transport="file", path=path, batch_rows=4)
-    write_index(docs, "attr", transport="file", path=path, batch_rows=50)  # a replayed write
-    back = read_bulk_files(spark, path, "user_id bigint, creative_id string, country string, ts bigint")
+    write_index(docs.repartition(3), "attr", path=path)
+    write_index(docs, "attr", path=path)  # a replayed write
+    back = read_bulk_files(spark, path, DOCUMENT)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, docs.collect()))
-    files = os.listdir(path)
-    assert len([f for f in files if f.startswith("bulk-")]) >= 6 + 1
+    none = tempfile.mkdtemp(prefix="adpair-bulk-")
+    write_index(docs.limit(0), "attr", path=none)
+    assert read_bulk_files(spark, none, DOCUMENT).count() == 0
+
+
+class FakeIndex:
+    """Stands in for ``urlopen``: hosts that fail, load, and refused documents."""
+
+    def __init__(self, down=(), busy=0, refuse=()):
+        self.down, self.busy, self.refuse = down, busy, refuse
+        self.stored, self.requests = {}, []
+
+    def __call__(self, request, timeout):
+        host = request.full_url.removesuffix("/_bulk")
+        self.requests.append((host, request.headers.get("Authorization")))
+        if host in self.down:
+            raise urllib.error.URLError("no answer")
+        lines, items = request.data.decode().splitlines(), []
+        for action, source in zip(lines[::2], lines[1::2]):
+            doc_id = json.loads(action)["index"]["_id"]
+            if self.busy:
+                self.busy -= 1
+                items.append({"index": {"_id": doc_id, "status": 429}})
+            elif doc_id in self.refuse:
+                items.append({"index": {"_id": doc_id, "status": 400, "error": "mapping"}})
+            else:
+                self.stored[doc_id] = json.loads(source)
+                items.append({"index": {"_id": doc_id, "status": 201}})
+        return io.BytesIO(json.dumps({"errors": any(i["index"]["status"] > 299 for i in items), "items": items}).encode())
+
+
+def _bulk_write(monkeypatch, index, **options):
+    monkeypatch.setattr(urllib.request, "urlopen", index)
+    rows = [Row(doc_id=f"d{i}", user_id=i) for i in range(10)]
+    options = {"index": "attr", "hosts": "http://a,http://b", "batch_rows": "4", "backoff_ms": "0"} | options
+    return _Bulk(options, ["doc_id", "user_id"]).write(iter(rows))
+
+
+def test_http_writer_changes_hosts_logs_in_and_sends_again(monkeypatch):
+    monkeypatch.setenv("INDEX_USERNAME", "user")  # an invented login
+    monkeypatch.setenv("INDEX_PASSWORD", "invented")
+    index = FakeIndex(down=("http://a",), busy=3)
+    commit = _bulk_write(monkeypatch, index, auth="basic")
+    assert commit.documents == 10 and index.stored == {f"d{i}": {"user_id": i} for i in range(10)}
+    assert {host for host, _ in index.requests} == {"http://a", "http://b"}
+    assert {login for _, login in index.requests} == {"Basic dXNlcjppbnZlbnRlZA=="}
+
+
+def test_http_writer_gives_up_without_hosts_and_reports_refused_documents(monkeypatch):
+    index = FakeIndex(down=("http://a", "http://b"))
+    with pytest.raises(RuntimeError, match="gave up after 2 retries"):
+        _bulk_write(monkeypatch, index, max_retries="2")
+    assert len(index.requests) == 6
+    index = FakeIndex(refuse=("d3",))
+    with pytest.raises(RuntimeError, match="refused 1 documents.*d3"):
+        _bulk_write(monkeypatch, index)
+    assert len(index.stored) == 9
 
 
 def test_index_action_line(spark):

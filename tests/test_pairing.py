@@ -1,9 +1,10 @@
 """The pair-once join: golden sequences, a random property test against the
-sequential model (with and without splitting hot keys), and whole tables."""
+sequential model in several chunk lengths, and whole tables."""
 
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import model as M
 from adpair.operators.pairing import pair_once_timer, pairs_from_walk, unmatched, walk
@@ -78,8 +79,8 @@ def test_random_against_model(spark, seed, ttl):
     model_rows = [dict(side=r[0], p=r[1], o=r[2], device_id=r[3], ts=r[4]) for r in dict.fromkeys(rows)]
     pairs, pending = M.walk_pairs(model_rows, ttl_ms=ttl)
     expected = sorted((a["o"], b["o"]) for a, b in pairs)
-    for hot, chunk in ((None, TTL), (["hot", "d1"], 7 * MIN), (["hot"], 45 * MIN)):
-        w = walk(df, ttl_ms=ttl, hot_keys=hot, chunk_ms=chunk)
+    for chunk in (7 * MIN, 45 * MIN, 100_000 * MIN):
+        w = walk(df, ttl_ms=ttl, chunk_ms=chunk)
         got = sorted((p.left.offset, p.right.offset) for p in pairs_from_walk(w).collect())
         assert got == expected
         assert w.count() == len(model_rows)
@@ -117,25 +118,29 @@ def test_tables_three_modes(spark, data_dir):
     assert _keys(attribution.pair_once_timer_pairs(spark, path)) == _model_pairs(spark, path, ttl_ms=TTL, timer=True)
 
 
-def test_hot_keys_on_tables(spark, data_dir):
-    path = f"{data_dir}/sf0.01"
-    hot = attribution.hot_device_keys(spark, path, min_rows=10, max_keys=5)
-    assert "00000000-0000-0000-0000-000000000000" in hot
-    assert _keys(attribution.pair_once_ttl(spark, path, hot_keys=hot)) == _keys(attribution.pair_once_ttl(spark, path))
+def test_one_device_is_spread_over_tasks(spark):
+    rows = [("click" if i % 3 else "registration", 0, i, "only", i * MIN, i, "cr", "GB") for i in range(3000)]
+    model_rows = [dict(side=r[0], p=r[1], o=r[2], device_id=r[3], ts=r[4]) for r in rows]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        w = walk(spark.createDataFrame(rows, SCHEMA), ttl_ms=TTL)
+        tasks = [r[0] for r in w.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(tasks) == 8 and max(tasks) < 1000
+    assert sorted((p.left.offset, p.right.offset) for p in pairs_from_walk(w).collect()) == \
+        sorted((a["o"], b["o"]) for a, b in M.walk_pairs(model_rows, ttl_ms=TTL)[0])
+
+
+def test_chunk_report(spark, data_dir):
+    report = attribution.chunk_report(spark, f"{data_dir}/sf0.001").collect()
+    rows = inputs.tagged(spark, f"{data_dir}/sf0.001").dropDuplicates(["side", "partition", "offset"])
+    assert {r.device_id: r.row_count for r in report} == {r.device_id: r["count"] for r in rows.groupBy("device_id").count().collect()}
+    assert all(1 <= r.tasks <= r.chunks <= r.row_count <= r.tasks * r.max_task_rows for r in report)
 
 
 def test_batch_plan_stays_in_the_jvm(spark, data_dir):
     plan = attribution.pair_once_ttl(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-
-
-def test_hot_keys_from_session_setting(spark, data_dir):
-    path = f"{data_dir}/sf0.01"
-    plain = _keys(attribution.pair_once_ttl(spark, path))
-    spark.conf.set("spark.adpair.hotKeyRows", "10")
-    spark.conf.set("spark.adpair.hotKeyChunkMs", str(10 * MIN))
-    try:
-        assert _keys(attribution.pair_once_ttl(spark, path)) == plain
-    finally:
-        spark.conf.unset("spark.adpair.hotKeyRows")
-        spark.conf.unset("spark.adpair.hotKeyChunkMs")

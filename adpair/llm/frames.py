@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpair.session import scratch_path
-
 
 def schema_with(df: DataFrame, **types: str) -> str:
     """The schema of ``df`` with columns added; columns of these names are replaced."""
@@ -41,16 +39,6 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str, most: int) -> Ite
         yield pa.Table.from_batches(held)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared scratch folder and read back.
-
-    This cuts the lineage: later steps survive lost executors without
-    computing ``df`` again."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def hashed_sample(df: DataFrame, most: int, key: str, group: str | None = None) -> DataFrame:
     """About ``most`` rows (of each ``group``), chosen by a hash of ``key``: all
     rows of smaller tables, and the same rows on every run.

@@ -31,9 +31,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpair.llm.components import connected_components
-from adpair.llm.frames import sorted_groups, stored
+from adpair.llm.frames import sorted_groups
+from adpair.operators.components import connected_components
 from adpair.plans.inputs import table
+from adpair.session import stored
 
 TREES, LONGEST_PREFIX = 16, 8
 BLOCK = 1000

@@ -28,8 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpair.llm.frames import batch_with, schema_with, sorted_groups, stored
+from adpair.llm.frames import batch_with, schema_with, sorted_groups
 from adpair.plans.inputs import table
+from adpair.session import stored
 
 ANCHOR = 32
 PLACE_BITS = 20

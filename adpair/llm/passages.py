@@ -8,7 +8,10 @@ an anchor, and only runs with equal anchors are compared:
 * runs with equal bytes repeat each other as a whole and need no texts;
 * of the others, one copy of each goes into a suffix array per anchor.  Where
   the order of suffixes shows a smaller position next to a string with as long
-  a common prefix, its longest previous factor reaches ``length``.
+  a common prefix, its longest previous factor reaches ``length``;
+* where very many different runs share an anchor, as around a passage that a
+  large share of all documents quotes, their strings are counted by hash
+  instead, spread over all tasks.
 
 Defined results:
 
@@ -36,6 +39,7 @@ ANCHOR = 32
 PLACE_BITS = 20
 PIECE_BYTES = 1 << 18
 ARRAY_BYTES = 1 << 20
+MOST_IN_ARRAY = 5000
 _PLACE = np.uint64((1 << PLACE_BITS) - 1)
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -166,8 +170,44 @@ def repeated_strings(texts: list[bytes], length: int, earlier_only: bool) -> Ite
         yield int(owner[a]), int(found[a] - begins[owner[a]]), int(found[b] - begins[owner[b]])
 
 
-def _compared(runs: DataFrame, documents: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """Spans of ``runs`` that repeat in runs with other bytes around."""
+def _bytes_of(runs: DataFrame, documents: DataFrame, length: int) -> DataFrame:
+    """(doc_id, anchor, first, bytes): what each run covers."""
+    wanted = runs.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("runs"))
+    return (wanted.join(documents.select("doc_id", F.encode("text", "UTF-8").alias("data")), "doc_id")
+            .select("doc_id", "data", F.explode("runs").alias("run"))
+            .select("doc_id", "run.anchor", "run.first",
+                    F.substring("data", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + length).alias("bytes")))
+
+
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each position on."""
+    hashes, count = rolling_hashes(data), len(data) - length + 1
+    out = np.zeros(count, np.uint64)
+    for at in [*range(0, length - ANCHOR, ANCHOR), length - ANCHOR]:
+        out = (out ^ hashes[at:at + count]) * _PRIME
+        out ^= out >> np.uint64(32)
+    return out.view(np.int64)
+
+
+def _counted(cut: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Spans of all strings that ``cut`` holds twice, by counting their hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, first, data in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "first", "bytes"))):
+                hashes = string_hashes(np.frombuffer(data, np.uint8), length)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(hashes), doc_id)), pa.array(np.arange(first, first + len(hashes), dtype=np.int32)), pa.array(hashes)],
+                    ["doc_id", "start", "string"])
+
+    strings = cut.select("doc_id", "first", "bytes").distinct().mapInArrow(run, "doc_id long, start int, string long")
+    place = F.struct("doc_id", "start")
+    again = strings.groupBy("string").agg(F.min(place).alias("head"), F.max(place).alias("tail")).where("head != tail")
+    found = strings.join(again, "string")
+    return (found.where(place != F.col("head")) if keep_first else found).select("doc_id", "start", (F.col("start") + length).alias("end"))
+
+
+def _compared(cut: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Spans of all strings that ``cut`` holds twice, by suffix arrays."""
     def spans(held: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         found = [(held[i][0], held[i][1] + a, held[i][1] + b + length)
                  for i, a, b in repeated_strings([t for _, _, t in held], length, keep_first)]
@@ -187,11 +227,6 @@ def _compared(runs: DataFrame, documents: DataFrame, length: int, keep_first: bo
         if held:
             yield spans(held)
 
-    wanted = runs.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("runs"))
-    cut = (wanted.join(documents.select("doc_id", F.encode("text", "UTF-8").alias("data")), "doc_id")
-           .select("doc_id", "data", F.explode("runs").alias("run"))
-           .select("doc_id", "run.anchor", "run.first",
-                   F.substring("data", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + length).alias("bytes")))
     return (cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
             .mapInArrow(run, "doc_id long, start int, end int"))
 
@@ -204,10 +239,13 @@ def repeated_spans(documents: DataFrame, length: int = 200, keep_first: bool = T
     seen = stored(_runs(documents, length).select(
         "*", F.count("*").over(alike).alias("n_alike"), F.count("*").over(same).alias("n_same"),
         F.dense_rank().over(same.orderBy("doc_id", "first")).alias("copy")).where("n_alike > 1")
-        .withColumn("n_copies", F.max("copy").over(same)), "runs")
+        .select("*", F.max("copy").over(same).alias("n_copies"), F.count_if(F.col("copy") == 1).over(alike).alias("n_runs")), "runs")
     whole = seen.where("copy > 1" if keep_first else "n_copies > 1")
     spans = whole.select("doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    return spans.unionByName(_compared(seen.where("copy = 1 and n_same < n_alike"), documents, length, keep_first))
+    differ = seen.where("copy = 1 and n_same < n_alike")
+    few, many = (_bytes_of(differ.where(c), documents, length) for c in (F.col("n_runs") <= MOST_IN_ARRAY, F.col("n_runs") > MOST_IN_ARRAY))
+    spans = spans.unionByName(_compared(few, length, keep_first))
+    return spans.unionByName(_counted(many, length, keep_first)) if differ.where(F.col("n_runs") > MOST_IN_ARRAY).head(1) else spans
 
 
 def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = True,

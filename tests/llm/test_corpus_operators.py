@@ -86,8 +86,10 @@ def test_components(spark):
     assert found == {n: r for n, r in root.items() if any(n in e and e[0] != e[1] for e in edges)}
 
 
+@pytest.mark.parametrize("in_array", [0, 3, 5000])
 @pytest.mark.parametrize("keep_first", [False, True])
-def test_repeated_passages(documents, texts, keep_first):
+def test_repeated_passages(documents, texts, keep_first, in_array, monkeypatch):
+    monkeypatch.setattr(passages, "MOST_IN_ARRAY", in_array)
     length, data = 200, [(t or "").encode() for t in texts]
     seen, total = Counter(), Counter(d[i:i + length] for d in data for i in range(len(d) - length + 1))
     expected = {}

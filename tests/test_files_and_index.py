@@ -15,6 +15,8 @@ from adpair.operators.documents import index_action
 from adpair.plans import index
 from adpair.plans.files import text_source
 from adpair.sinks.index import _Bulk, read_bulk_files, write_index
+from adpair.sources.files import read_lines
+from adpair.sources.topics import kafka_options
 
 DOCUMENT = "user_id bigint, creative_id string, country string, ts bigint"
 
@@ -37,6 +39,30 @@ def test_read_lines_keeps_bom_cr_and_blank_last_line(spark):
     ]
 
 
+def test_large_file_is_numbered_across_splits(spark):
+    root = tempfile.mkdtemp(prefix="adpair-test-")
+    lines = [f"line {i} " + "é" * (i % 50) for i in range(5000)]
+    for name, end in (("a.txt", "\n"), ("b.txt", "")):
+        with open(f"{root}/{name}", "wb") as f:
+            f.write(("\ufeff" + "\n".join(lines) + end).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = read_lines(spark, root)
+        assert read.rdd.getNumPartitions() > 5
+        rows = sorted(map(tuple, read.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    lines[0] = "\ufeff" + lines[0]
+    assert rows == [(name, i + 1, line) for name in ("a.txt", "b.txt") for i, line in enumerate(lines)]
+
+
+def test_kafka_options():
+    assert kafka_options("broker:9092", "clicks", "job", {0: 5, 2: 7}, {"maxOffsetsPerTrigger": "10"}) == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "clicks", "groupIdPrefix": "job",
+        "startingOffsets": '{"clicks": {"0": 5, "2": 7}}', "maxOffsetsPerTrigger": "10"}
+    assert kafka_options("b", "t", starting_offsets="latest")["startingOffsets"] == "latest"
+
+
 def test_index_writer_round_trip_and_replay(spark):
     docs = spark.createDataFrame(
         [(f"c0:{i}-g0:{i}", 9007199254740993 + i, "cr_ü" if i % 2 else "cr_1", "US", 1_700_000_000_000 + i)

@@ -179,19 +179,22 @@ def pair_once_timer(rows: DataFrame, *, key: str = "device_id", side: str = "sid
     one.  A row then pairs with a waiting row of the other side, with no
     further time test.
 
-    Stale deadlines make the outcome depend on every earlier stored row, so
-    this walk is sequential per key.  Rows are hash-partitioned by key and
-    sorted inside each partition; one Arrow-batched pass per partition
-    carries the state across batches, so memory stays bounded by the rows of
-    one key within ``ttl_ms``, not by the size of the key.
+    Stale deadlines make the outcome depend on earlier stored rows, so this
+    walk is sequential.  After a pause longer than ``ttl_ms``, though, every
+    deadline has fired and nothing waits: a key is cut there into bursts, which
+    are walked apart.  Rows are hash-partitioned by burst and sorted inside each
+    partition; one Arrow-batched pass per partition carries the state across
+    batches, so memory stays bounded by the rows of one key within ``ttl_ms``.
 
     Output: key, ``left`` and ``right`` structs, as :func:`pair_once`."""
     payload = [c for c in rows.columns if c != side and c != key]
     t0 = order[0]
     src = rows.select(F.col(key), F.col(side), *[F.col(c) for c in payload],
                       (F.col(side) != F.lit(left)).cast("int").alias("_rank"))
-    sort_cols = [key, *order, "_rank", *ties]
-    src = src.repartition(key).sortWithinPartitions(*sort_cols)
+    src = src.withColumn("_slot", F.floor(F.col(t0) / ttl_ms))
+    src = src.join(_bursts(src.select(key, "_slot").distinct(), key), [key, "_slot"]).select(*src.columns, "_burst")
+    sort_cols = [key, "_burst", *order, "_rank", *ties]
+    src = src.repartition(key, "_burst").sortWithinPartitions(*sort_cols)
     in_schema = src.schema
     pay_schema = T.StructType([in_schema[c] for c in payload])
     out_schema = T.StructType([in_schema[key], T.StructField("left", pay_schema), T.StructField("right", pay_schema)])
@@ -213,11 +216,11 @@ def pair_once_timer(rows: DataFrame, *, key: str = "device_id", side: str = "sid
             cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
             out_key, out_l, out_r = [], [], []
             for i in range(batch.num_rows):
-                k = cols[key_i][i]
+                k, burst = cols[key_i][i], cols[-1][i]
                 s = cols[side_i][i]
                 t = cols[t_idx][i]
-                if k != cur_key:
-                    cur_key, waiting, prev_ident = k, None, None
+                if (k, burst) != cur_key:
+                    cur_key, waiting, prev_ident = (k, burst), None, None
                     deadlines.clear()
                 ident = (s, *[cols[j][i] for j in tie_idx])
                 if dedupe and ident == prev_ident:
@@ -249,6 +252,14 @@ def pair_once_timer(rows: DataFrame, *, key: str = "device_id", side: str = "sid
     return src.mapInArrow(run, out_schema)
 
 
+def _bursts(slots: DataFrame, key: str) -> DataFrame:
+    """Number the runs of neighbouring time slots of each key.  An empty slot in
+    between is a pause longer than the slot."""
+    w = Window.partitionBy(key).orderBy("_slot")
+    after_pause = F.coalesce(F.col("_slot") - F.lag("_slot").over(w) > 1, F.lit(False))
+    return slots.select("*", after_pause.cast("int").alias("_new")).select(key, "_slot", F.sum("_new").over(w).alias("_burst"))
+
+
 def _arrow_struct(schema, idx):
     import pyarrow as pa
 

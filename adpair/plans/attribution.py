@@ -55,7 +55,8 @@ def chunk_report(spark: SparkSession, tables: str, chunk_ms: int = CHUNK_MS) ->
 
 def pair_once_timer_pairs(spark: SparkSession, tables: str, ttl_ms: int = TTL_MS) -> DataFrame:
     """Pairs when every stored row sets a 20-minute timer that is never withdrawn."""
-    return side_columns(pair_once_timer(tagged(spark, tables), order=PAIR_ORDER, ties=PAIR_TIES, ttl_ms=ttl_ms))
+    rows = stored(tagged(spark, tables), "tagged")
+    return side_columns(pair_once_timer(rows, order=PAIR_ORDER, ties=PAIR_TIES, ttl_ms=ttl_ms))
 
 
 def expiry_mode_counts(spark: SparkSession, tables: str, ttl_ms: int = TTL_MS) -> DataFrame:

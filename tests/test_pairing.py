@@ -100,6 +100,21 @@ def test_timer_random_against_model(spark):
     assert got == sorted((a["o"], b["o"]) for a, b in pairs)
 
 
+def test_timer_walk_is_cut_at_pauses(spark):
+    # 400 bursts of one device, an hour apart; invented rows.
+    rows = [("click" if (i + j) % 2 else "registration", 0, 10 * i + j, "only", i * 60 * MIN + j * 3 * MIN, i, "cr", "GB")
+            for i in range(400) for j in range(6)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = pair_once_timer(spark.createDataFrame(rows, SCHEMA), ttl_ms=TTL)
+        assert pairs.select(F.spark_partition_id()).distinct().count() == 8
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    model_rows = [dict(side=r[0], p=r[1], o=r[2], device_id=r[3], ts=r[4]) for r in rows]
+    assert sorted((p.left.offset, p.right.offset) for p in pairs.collect()) == \
+        sorted((a["o"], b["o"]) for a, b in M.walk_pairs(model_rows, ttl_ms=TTL, timer=True)[0])
+
+
 def _model_pairs(spark, path, **kw):
     rows = [dict(side=r.side, p=r.partition, o=r.offset, device_id=r.device_id, ts=r.ts)
             for r in inputs.tagged(spark, path).dropDuplicates(["side", "partition", "offset"]).collect()]

@@ -39,13 +39,17 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str, most: int) -> Ite
         yield pa.Table.from_batches(held)
 
 
+MOST_GROUPS = 1000
+
+
 def hashed_sample(df: DataFrame, most: int, key: str, group: str | None = None) -> DataFrame:
     """About ``most`` rows (of each ``group``), chosen by a hash of ``key``: all
     rows of smaller tables, and the same rows on every run.
 
-    Rows are counted first and then kept by their hash, so none is moved."""
+    Rows are counted first and then kept by their hash, so none is moved.  Of
+    the groups, the ``MOST_GROUPS`` largest are sampled."""
     place = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(1 << 30)) / (1 << 30)
     if group is None:
         return df.where(place < most / max(1, df.count()))
-    shares = df.groupBy(group).agg((F.lit(most) / F.count("*")).alias("_share"))
-    return df.join(shares, group).where(place < F.col("_share")).drop("_share")
+    shares = df.groupBy(group).agg((F.lit(most) / F.count("*")).alias("_share")).orderBy("_share", group).limit(MOST_GROUPS)
+    return df.join(F.broadcast(shares), group).where(place < F.col("_share")).drop("_share")

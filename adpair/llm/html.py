@@ -33,9 +33,9 @@ from adpair.plans.inputs import table
 
 _TOKEN = re.compile(
     r"""(?isx)
-    <!--.*?(?:-->|\Z) | <[!?][^>]*>
-    | <(script|style|template|noscript|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)
-    | <(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>
+    <!--.*?(?:-->|\Z) | <[!?][^<>]*+>
+    | <(script|style|template|noscript|svg|iframe|textarea|title)\b[^<>]*+>.*?(?:</\1\s*>|\Z)
+    | <(/?)([a-z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>
     | ([^<]+|<)""")
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 

@@ -3,6 +3,7 @@ rows that the tests make up."""
 
 import hashlib
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -73,6 +74,13 @@ def test_page_text(spark):
     assert html.extract_text(pages.limit(0), weights).count() == 0
 
 
+def test_broken_markup_takes_linear_time():
+    for part in ("<a ", "<a<", "<!", "<a \"", "<script ", "</a", "<!--"):
+        start = time.perf_counter()
+        html.tokens_of(part * 50_000)
+        assert time.perf_counter() - start < 10
+
+
 def test_best_region_is_the_largest_sum():
     rng = random.Random(3)
     weights = {("<", "x"): -2.0, ("<", "y"): -0.5}

@@ -4,7 +4,9 @@ A page is a run of words and tags.  Words score positive and tags negative,
 each tag by how much more often labelled pages have it outside their article
 than inside.  One linear scan finds the contiguous region with the largest sum.
 Elements that are never article text, such as menus, adverts, forms and reader
-comments, are taken out first, by their name, class, id or role.
+comments, are taken out first, by their name, class, id or role.  One that the
+article itself stands in is no such element, whatever it is called: only what
+is to be taken out inside it goes.
 
 Defined results:
 
@@ -12,6 +14,9 @@ Defined results:
 * character references are decoded, white space within a block becomes one
   space, and blocks are joined by an empty line; nothing else is dropped;
 * an element that is never closed is not taken out as a whole;
+* an element stays if it holds the ``main`` or ``article`` element within the
+  fewest elements to be taken out, or most of the words that are not links while
+  no such ``main`` or ``article`` stands beside it;
 * of regions with equal sums the first counts; rows and extra columns stay,
   and a column named like the new one is replaced.
 """
@@ -19,9 +24,11 @@ Defined results:
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from html import unescape
+from itertools import accumulate
 from math import log
 
 import pyarrow as pa
@@ -59,11 +66,20 @@ Token = tuple[str, str]
 def tokens_of(html: str) -> list[Token]:
     """Texts and tags of a page without scripts, comments and asides."""
     found, opened, closed_by = [], {}, {}
+    articles, words, linked = {"main": [], "article": []}, [0], False
     for raw, slash, name, attributes, text in _TOKEN.findall(html):
         if text:
             found.append(("text", text, False))
+            words.append(0 if linked else len(text.split()))
         elif name:
-            name = "article" if name.lower() in ARTICLE else name.lower()
+            name = name.lower()
+            if name == "a":
+                linked = not slash and "href" in attributes.lower()
+            elif name in ARTICLE:
+                if not slash:
+                    articles[name].append(len(found))
+                name = "article"
+            words.append(0)
             if slash:
                 if opened.get(name):
                     closed_by[opened[name].pop()] = len(found)
@@ -71,12 +87,14 @@ def tokens_of(html: str) -> list[Token]:
             else:
                 opened.setdefault(name, []).append(len(found))
                 found.append(("<", name, bool(attributes) and name not in ARTICLE and name != "body" and _marked(attributes)))
+    asides = {i: end for i, end in closed_by.items() if found[i][2] or found[i][1] in ASIDE or found[i][1] == "header"}
+    wrappers = _wrappers(asides, closed_by, articles, list(accumulate(words)))
     out, skip_to, within = [], 0, 0
     for i, (kind, value, marked) in enumerate(found):
         if i < skip_to:
             continue
-        if kind == "<" and i in closed_by and (marked or value in ASIDE or value == "header" and not within):
-            skip_to = closed_by[i] + 1
+        if i in asides and i not in wrappers and (marked or value in ASIDE or not within):
+            skip_to = asides[i] + 1
             out.append(("gap", ""))
             continue
         within += (kind == "<") - (kind == "</") if value in ARTICLE else 0
@@ -84,6 +102,33 @@ def tokens_of(html: str) -> list[Token]:
     return out
 
 
+def _wrappers(asides: Mapping[int, int], closed_by: Mapping[int, int], articles: Mapping[str, list[int]],
+              words: Sequence[int]) -> set[int]:
+    """Those of ``asides`` (start to end) that the article stands in.  ``words``
+    counts the words before each place that are not links."""
+    if not asides:
+        return set()
+    last = len(words) - 1
+    steps = [0] * (last + 1)
+    for start, end in asides.items():
+        steps[start] += 1
+        steps[end] -= 1
+    around = list(accumulate(steps))
+
+    def outermost(places: list[int]) -> list[int]:
+        least = min((around[i] for i in places), default=0)
+        return [i for i in places if around[i] == least]
+
+    own = outermost(articles["main"])
+    first, end = (own[0], max(closed_by.get(i, last) for i in own)) if own else (0, last)
+    own = sorted(own + outermost([i for i in articles["article"] if first <= i < end]))
+    first_end = min((closed_by.get(i, last) for i in own), default=last)
+    last_start = max(own, default=0)
+    return {start for start, end in asides.items()
+            if bisect(own, start) < bisect(own, end)
+            or 2 * (words[end] - words[start]) > words[-1] and first_end >= start and last_start <= end}
+
+
 def _marked(attributes: str) -> bool:
     words = " ".join(filter(None, (w for m in _NAMES.findall(attributes) for w in m)))
     return bool(words) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words.lower()))

@@ -74,6 +74,22 @@ def test_page_text(spark):
     assert html.extract_text(pages.limit(0), weights).count() == 0
 
 
+def test_wrappers_named_like_asides_keep_their_article():
+    story = "<h1>Title</h1><p>A story of several words.</p><div class=ad>Buy now</div><p>Its end.</p>"
+    menu = "<nav>" + "<a href=/>Some part of the site</a>" * 20 + "</nav>"
+    comments = "<section id=comments><article><p>" + "A reader writes more than the story has. " * 9 + "</p></article></section>"
+    wrappers = [("<form id=f>", "</form>"), ('<div class="layout has-sidebar">', "</div>"), ('<html class="nav-open"><body>', "</body></html>"),
+                ('<html class="nav-open"><form><div class="layout has-sidebar">', "</div></form></html>")]
+    weights = html.learn_weights([PAGE] * 5)
+    for start, end in wrappers:
+        for page in (f"{start}{menu}<article>{story}</article>{comments}{end}", f"{start}{menu}<main>{story}</main>{end}{comments}",
+                     f"<main>{menu}{start}<article>{story}</article>{comments}{end}</main>", f"{menu}{start}<div>{story}</div>{end}",
+                     f"{start}{menu}<div>{story}</div>{end}"):
+            tokens = html.tokens_of(page)
+            first, last = html.best_region(tokens, weights)
+            assert html.text_of(tokens[first:last]) == "Title\n\nA story of several words.\n\nIts end.", page
+
+
 def test_broken_markup_takes_linear_time():
     for part in ("<a ", "<a<", "<!", "<a \"", "<script ", "</a", "<!--"):
         start = time.perf_counter()

@@ -5,9 +5,11 @@ successive prefixes of a conversation and compares consecutive outputs: what a
 turn adds is its span.  If an output does not start with the one before it,
 the template rewrites history, and the turn says how much it replaces.
 
-The result is one row per turn, so a conversation of any length needs little
-memory.  Prefixes are rendered from at most ``2 * CONTEXT`` turns back; a
-template may look back ``CONTEXT`` turns.
+The result is one row per turn.  A template may look back to the first turn, so
+every prefix is rendered whole: a task holds one conversation, and its time grows
+with the square of the number of turns.  ``marked_turns`` formats each turn by
+itself, so there only the turn is rendered and conversations of any length need
+little time and memory.
 
 Defined results:
 
@@ -30,7 +32,6 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-CONTEXT = 8
 # A private-use character: a template passes it through like any letter.
 PROBE = "\ue000"
 
@@ -114,9 +115,8 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns,
                 piece, start, end, replaced = render_turn(template, before, (role, text))
                 rows.append((conv_id, position, role, piece, start, end, role in learn_roles, replaced))
                 position += 1
-                before.append((role, text))
-                if len(before) == 2 * CONTEXT:
-                    del before[:CONTEXT]
+                if template is not marked_turns:
+                    before.append((role, text))
             columns = zip(*rows) if rows else [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds.values())], list(kinds))
 

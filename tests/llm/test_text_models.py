@@ -150,3 +150,23 @@ def test_template_that_rewrites_history():
         replaced.append(back)
     assert text == template(turns)
     assert replaced[:3] == [0, 0, 0] and replaced[3] > 0
+
+
+def test_templates_see_the_whole_conversation(spark):
+    def system_last(turns):
+        assert turns[0][0] == "system"
+        last = max(i for i, (role, _) in enumerate(turns) if role == "user" or i == 0)
+        return "".join(f"[{role}:{turns[0][1] if i == last else ''}{text}]" for i, (role, text) in enumerate(turns) if i)
+
+    def first_changes(turns):
+        return f"{len(turns) // 20}" + "".join(f"[{role}:{text}]" for role, text in turns)
+
+    # A conversation made up for this test.
+    turns = [("system", "be brief")] + [("assistant" if i % 2 else "user", f"turn {i}") for i in range(40)]
+    rows = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn int, role string, text string")
+    for template in (system_last, first_changes, chat.marked_turns):
+        text = ""
+        for r in sorted(chat.format_conversations(rows, template).collect(), key=lambda r: r.position):
+            text = text[:len(text) - r.replaced] + r.piece
+            assert text == template(turns[:r.position + 1])
+            assert r.piece[r.text_start:r.text_end] == turns[r.position][1] or template is system_last and r.position == 0

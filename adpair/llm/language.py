@@ -12,6 +12,8 @@ Defined results:
   chosen language over all its windows, weighted by their bytes; of languages
   with equal scores the first in alphabetical order is chosen;
 * without any labelled text no language is known, and every text is ``und``;
+* given ``KnownText``, so is a text unlike all labelled ones, with score 0: the
+  network has to choose one of its languages and can be sure of a wrong one;
 * rows and extra columns stay; columns named like the new ones are replaced.
 """
 
@@ -33,6 +35,7 @@ UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 BATCH_WINDOWS = 2048
+SHORT = 64
 
 
 @dataclass(frozen=True)
@@ -162,8 +165,50 @@ def _predict(texts: pa.Array, net: ByteNetwork, pairs: list[list[np.ndarray]]) -
     return total.argmax(axis=1), total.max(axis=1)
 
 
-def identify_language(df: DataFrame, network: ByteNetwork, text: str = "text",
-                      language: str = "lang_pred", score: str = "score") -> DataFrame:
+@dataclass(frozen=True)
+class KnownText:
+    """What text in the learned languages looks like: the ``bits`` that a byte
+    takes after the one before it, the ``usual`` mean of a text, and the ``most``
+    that still counts as known."""
+
+    bits: np.ndarray
+    usual: float
+    most: float
+
+    def means(self, texts: pa.Array) -> np.ndarray:
+        """Bits a byte of each text; short ones are drawn towards the usual mean,
+        as a few odd bytes say little."""
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].tolist()
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        found = np.empty(len(texts))
+        for i, (start, end) in enumerate(zip(offsets, offsets[1:])):
+            total = 0.0
+            for at in range(start, end, WINDOW * BATCH_WINDOWS):
+                part = data[at:min(end, at + WINDOW * BATCH_WINDOWS + 1)]
+                total += float(self.bits[part[:-1].astype(np.uint16) * 256 + part[1:]].sum())
+            found[i] = (total + SHORT * self.usual) / (end - start + SHORT)
+        return found
+
+
+def known_text(seen: Sequence[str], unseen: Sequence[str]) -> KnownText:
+    """Learned from ``seen`` texts.  The limit is twice the bits that 99 of 100
+    ``unseen`` texts in the same languages stay below; without any there is none."""
+    counts = np.zeros(65536)
+    for text in seen:
+        data = np.frombuffer(text.encode(), np.uint8).astype(np.int64)
+        counts += np.bincount(data[:-1] * 256 + data[1:], minlength=65536)
+    counts = counts.reshape(256, 256)
+    single = (counts.sum(axis=0) + 0.5) / (counts.sum() + 128)
+    bits = -np.log2((counts + 5 * single) / (counts.sum(axis=1, keepdims=True) + 5)).ravel().astype(np.float32)
+    if not unseen:
+        return KnownText(bits, 0.0, np.inf)
+    texts = pa.array(unseen, pa.string())
+    usual = float(np.median(KnownText(bits, 0.0, np.inf).means(texts)))
+    return KnownText(bits, usual, 2 * float(np.quantile(KnownText(bits, usual, np.inf).means(texts), 0.99)))
+
+
+def identify_language(df: DataFrame, network: ByteNetwork, text: str = "text", language: str = "lang_pred",
+                      score: str = "score", known: KnownText | None = None) -> DataFrame:
     """``df`` with the language of ``text`` and its score between 0 and 1."""
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = network.pair_tables()
@@ -172,8 +217,10 @@ def identify_language(df: DataFrame, network: ByteNetwork, text: str = "text",
             texts = pc.fill_null(batch.column(text), "").cast(pa.string())
             if len(texts) and len(names):
                 best, likely = _predict(texts, network, pairs)
-                letters = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False).astype(bool)
-                found, sure = np.where(letters, names[best], UNKNOWN), np.where(letters, likely, 0.0)
+                told = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False).astype(bool)
+                if known:
+                    told &= known.means(texts) <= known.most
+                found, sure = np.where(told, names[best], UNKNOWN), np.where(told, likely, 0.0)
             else:
                 found, sure = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             yield batch_with(batch, **{language: pa.array(found, pa.string()), score: pa.array(sure)})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpair.llm.bpe import encode_texts
 from adpair.llm.jaccard import near_duplicates
-from adpair.llm.language import UNKNOWN, identify_language, trained_on
+from adpair.llm.language import UNKNOWN, held_out, identify_language, known_text, labelled_sample, train_network
 from adpair.llm.mixing import mix_sources
 from adpair.llm.passages import remove_repeats
 from adpair.plans.inputs import table
@@ -21,13 +21,17 @@ from adpair.session import stored
 
 
 def identified(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """Documents in some language; those without any text to tell it by go.
-    Where no document is labelled, no language is known and all stay."""
-    network = trained_on(documents)
-    if not network.labels:
-        return documents
-    found = identify_language(documents, network, language="_language", score="_score")
-    return found.where(F.col("_language") != UNKNOWN).select(*documents.columns)
+    """Documents in a known language, which is filled in where ``lang`` is null.
+    Those without a letter go, and those unlike all labelled documents.  Where no
+    document is labelled, no language is known and all with a letter stay."""
+    unseen = held_out(F.col("doc_id"))
+    texts, languages = labelled_sample(documents.where(~unseen))
+    if not texts:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    known = known_text(texts, labelled_sample(documents.where(unseen))[0])
+    found = identify_language(documents, train_network(texts, languages), language="_language", score="_score", known=known)
+    filled = F.coalesce("lang", "_language").alias("lang")
+    return found.where(F.col("_language") != UNKNOWN).select(*(filled if c == "lang" else c for c in documents.columns))
 
 
 def deduplicated(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:

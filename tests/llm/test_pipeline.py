@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from adpair.session import stored
 
@@ -37,3 +39,17 @@ def test_empty_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         documents = stored(stage(spark, documents, "unused"), "stage")
         assert documents.count() == 0
+
+
+def test_language_stage_uses_what_it_finds(spark):
+    rng = random.Random(2)
+    words = {"en": "the of and with that river stone", "fr": "été être où là français leçon"}
+    known = [(" ".join(rng.choices(words[lang].split(), k=rng.randint(2, 90))), lang) for lang in ("en", "fr") for _ in range(80)]
+    # Made up for this test: noise with a letter, and text in a language that no label names.
+    strange = [("".join(rng.choices("0123456789#%/+=", k=400)) + "a", None), ("Это обычный текст о погоде. " * 9, None)]
+    rows = [*known, ("the river and that stone " * 5, None), ("où là français " * 9, None), *strange, ("12 34", None), (None, "en")]
+    documents = spark.createDataFrame([(i, t, lang, "s", len(t or "")) for i, (t, lang) in enumerate(rows)], SCHEMA)
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identified(spark, documents, "unused").collect()}
+    assert found == {i: lang for i, (_, lang) in enumerate(known)} | {160: "en", 161: "fr"}
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.identified(spark, unlabelled, "unused").collect()} == set(range(164))

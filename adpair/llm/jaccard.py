@@ -126,18 +126,22 @@ def _roots(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _bucket_links(buckets: DataFrame, least: float) -> DataFrame:
-    """Links between the members of each bucket that look alike by signature."""
+    """Links between the members of each bucket that look alike by signature.
+
+    Buckets of ``BLOCK`` members or more can come in parts.  All their members
+    are linked, so that every pair is compared exactly, whatever part it is in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, head = [], [], (None, 0)
         for group in sorted_groups(batches, "bucket", BLOCK):
             ids = group.column("doc_id").to_numpy()
             marks = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)
             bucket = group.column("bucket")[0].as_py()
-            if bucket == head[0]:  # a further part of a large bucket: its first member stands for the others
-                a.append(ids[:1]), b.append(np.array([head[1]]))
-            else:
+            further = bucket == head[0]
+            if not further:
                 head = (bucket, ids[0])
-            if len(ids) == 2:
+            if further or len(ids) >= BLOCK:
+                roots = np.full(len(ids), head[1])
+            elif len(ids) == 2:
                 roots = np.where((marks[0] == marks[1]).mean() >= least, ids.min(), ids)
             else:
                 roots = _roots(np.array([(marks == own).mean(axis=1) >= least for own in marks]), ids)

@@ -68,6 +68,21 @@ def test_near_duplicates_in_blocks(spark, monkeypatch):
     assert {r.n_links for r in found if r.doc_id} == {40}
 
 
+def test_crowded_buckets_lose_no_pair(spark):
+    # 50 unlike signatures in one bucket; only the second and the last are alike.
+    marks = [bytes([i + 1] * 160) for i in range(49)] + [bytes([2] * 160)]
+    buckets = spark.createDataFrame([(i, 1, m) for i, m in enumerate(marks)], "doc_id long, bucket long, signature binary")
+    block, size = jaccard.BLOCK, spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    jaccard.BLOCK = 10
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        roots = {r.node: r.root for r in connected_components(jaccard._bucket_links(buckets, 0.7)).collect()}
+    finally:
+        jaccard.BLOCK = block
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert roots[1] == roots[49]
+
+
 def test_prefix_is_shortened_until_the_recall_is_reached():
     for recall in (0.5, 0.9, 0.998):
         length = jaccard.prefix_length(0.8, recall)

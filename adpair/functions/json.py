@@ -75,13 +75,15 @@ def parse_whole_object(text: Column, fields: Sequence[str]) -> Column:
     arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_text_struct(fields, corrupt=False), True), opts)
     wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _text_struct(["v"], corrupt=True), JSON_OPTIONS)
     whole = F.when(text.rlike(r"\}\s*\]"), is_object(wrapped)).otherwise(True)
-    return F.when((F.size(arr) == 1) & whole, arr.getItem(0))
+    # As the argument of a function, the parsed array is worked out once.
+    return F.transform(F.array(arr), lambda a: F.when((F.size(a) == 1) & whole, a.getItem(0))).getItem(0)
 
 
 def number_text(value: Column, text: Column, field: str) -> Column:
     """``value``, a field read from ``text``, with a number spelled as it stands
-    there: ``12.70`` and ``1e5`` are otherwise shortened while parsing."""
-    spelled = F.regexp_extract_all(text, F.lit(f'"{field}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    there: ``12.70`` and ``1e5`` are otherwise shortened while parsing.  The field
+    may stand in an object inside ``text``, also in one given as a string."""
+    spelled = F.regexp_extract_all(text, F.lit(f'"{field}\\\\*"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     same = F.filter(spelled, lambda s: s.try_cast("double") == value.try_cast("double"))
     shortened = value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & value.rlike(r"[.eE]")
     return F.when(shortened, F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
@@ -98,3 +100,14 @@ def json_long(text: Column) -> Column:
     Fractions are truncated toward zero, integers above 2^53 stay exact, and
     anything that is not numeric, or does not fit, gives null."""
     return text.try_cast(T.DecimalType(38, 18)).try_cast(T.LongType())
+
+
+def time_slot(ts: Column, length: int) -> Column:
+    """Which slot of ``length`` a 64-bit time falls into, exact over the whole range."""
+    return F.call_function("div", ts, F.lit(length)) - (ts % length < 0).cast("int")
+
+
+def within(later: Column, earlier: Column, limit: int) -> Column:
+    """Whether ``later`` is at most ``limit`` after ``earlier``.  Times too far apart
+    for a 64-bit difference are not; neither is anything beside a null."""
+    return F.coalesce(F.try_subtract(later, earlier) <= limit, F.lit(False))

@@ -30,11 +30,10 @@ ELIGIBLE_COUNTRIES = ("GB", "US")
 
 # Sign-up endpoints of the gateway; a request path qualifies when it contains
 # one of them as literal, case-sensitive text.
-REGISTRATION_ENDPOINTS = (
-    "/growAlong/v1/api/common/validSmsCode",
-    "/growAlong/v1/api/common/verifyThirdAccount",
-    "/growAlong/v1/api/common/sendSmsV3",
-)
+VALIDATE_CODE = "/growAlong/v1/api/common/validSmsCode"
+THIRD_PARTY_LOGIN = "/growAlong/v1/api/common/verifyThirdAccount"
+SEND_CODE = "/growAlong/v1/api/common/sendSmsV3"
+REGISTRATION_ENDPOINTS = (VALIDATE_CODE, THIRD_PARTY_LOGIN, SEND_CODE)
 
 # Click payload field names.
 CLICK_DEVICE, CLICK_CREATIVE, CLICK_COUNTRY, CLICK_TIME = "ef_idfdt", "creative_id", "country", "event_timestamp"
@@ -102,30 +101,33 @@ def _unwrap_level(df: DataFrame, text: Column, fields: Sequence[str], name: str,
                      F.coalesce(guard & t.isNotNull() & ~F.coalesce(obj, F.lit(False)), F.lit(False)).alias(f"{name}_bad"))
 
 
-def classify_gateway(df: DataFrame, text: str = "text",
-                     endpoints: Sequence[str] = REGISTRATION_ENDPOINTS) -> DataFrame:
-    """Add ``unwrapped, user_id, device_id, reg_ts, reason, eligible``.
+def classify_gateway(df: DataFrame, text: str = "text", endpoints: Sequence[str] = REGISTRATION_ENDPOINTS,
+                     matching_only: bool = False) -> DataFrame:
+    """Add ``request_path, unwrapped, user_id, device_id, reg_ts, reason, eligible``.
 
     The user object sits three levels deep; each level may be an object or
     a string whose whole content is one.  ``unwrapped`` is true when all
     three levels are non-empty objects.  Eligible: a matching path, a user
     id above 0, a device id that is not empty, and a numeric response time.
-    A record with a null text gives no row."""
+    A record with a null text gives no row.  With ``matching_only``, records of
+    other paths give none either, and their envelopes are not read: enough for
+    jobs that only want registrations."""
     l1, l2, l3 = ENVELOPE
     base_cols = [c for c in df.columns]
     df = _single_parse(df.where(F.col(text).isNotNull()),
                        parse_object(F.col(text), [GATEWAY_PATH, GATEWAY_TIME, l1]), "_p")
-    df = df.select("*", is_object(F.col("_p")).alias("_obj"))
     p, obj = F.col("_p"), F.col("_obj")
+    path_ok = F.coalesce(reduce(lambda a, b: a | b, [p[GATEWAY_PATH].contains(e) for e in endpoints]), F.lit(False))
+    if matching_only:
+        df = df.where(path_ok)
+    df = df.select("*", is_object(p).alias("_obj"))
     df = _unwrap_level(df, p[l1], [l2], "_l1", obj)
     df = _unwrap_level(df, F.col("_l1")[l2], [l3], "_l2", F.col("_l1_ok"))
     df = _unwrap_level(df, F.col("_l2")[l3], [USER_ID, USER_DEVICE], "_l3", F.col("_l2_ok"))
-    path = p[GATEWAY_PATH]
-    path_ok = F.coalesce(reduce(lambda a, b: a | b, [path.contains(e) for e in endpoints]), F.lit(False))
     df = df.select("*",
-                   F.col("_l3_ok").alias("unwrapped"),
+                   p[GATEWAY_PATH].alias("request_path"), F.col("_l3_ok").alias("unwrapped"),
                    F.when(F.col("_l3_ok"), json_long(F.col("_l3")[USER_ID])).alias("user_id"),
-                   F.when(F.col("_l3_ok"), F.col("_l3")[USER_DEVICE]).alias("device_id"),
+                   F.when(F.col("_l3_ok"), number_text(F.col("_l3")[USER_DEVICE], F.col(text), USER_DEVICE)).alias("device_id"),
                    F.when(obj, json_long(p[GATEWAY_TIME])).alias("reg_ts"),
                    (F.col("_l3_ok") & path_ok).alias("_target"),
                    (F.col("_l1_bad") | F.col("_l2_bad") | F.col("_l3_bad")).alias("_bad_envelope"))
@@ -136,7 +138,7 @@ def classify_gateway(df: DataFrame, text: str = "text",
               .when(target & user_id.isNull(), NO_USER_ID)
               .when(target & device.isNull(), NO_DEVICE)
               .when(kept & reg_ts.isNull(), BAD_TIMESTAMP))
-    return df.select(*base_cols, "unwrapped", "user_id", "device_id", "reg_ts",
+    return df.select(*base_cols, "request_path", "unwrapped", "user_id", "device_id", "reg_ts",
                      reason.alias("reason"), (kept & reg_ts.isNotNull()).alias("eligible"))
 
 

@@ -42,6 +42,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpair.functions.json import time_slot, within
+
 _UNBOUNDED = Window.unboundedPreceding
 CHUNK_MS = 3_600_000
 
@@ -69,9 +71,12 @@ def walk(rows: DataFrame, *, key: str = "device_id", side: str = "side", left: s
     payload = [c for c in rows.columns if c != side and c != key]
     r = rows.select(F.col(key), F.col(side), *[F.col(c) for c in payload],
                     (F.col(side) != F.lit(left)).cast("int").alias("_rank"),
-                    F.floor(F.col(order[0]) / F.lit(chunk_ms)).cast("bigint").alias("_chunk"),
+                    time_slot(F.col(order[0]), chunk_ms).alias("_chunk"),
                     F.col(gap).alias("_gap"),
                     F.struct(*[F.col(c) for c in payload]).alias("row"))
+    # The join below asks for keys that are not null.  Asking here keeps its two
+    # sides alike, so that the rows are read and shuffled once for both.
+    r = r.where(F.col(key).isNotNull() & F.col("_chunk").isNotNull())
     w = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c) for c in order], F.col("_rank"),
                                                    *[F.col(c) for c in ties])
     if dedupe:
@@ -83,7 +88,7 @@ def walk(rows: DataFrame, *, key: str = "device_id", side: str = "side", left: s
     prev_side = F.lag(side).over(w)
     brk = prev_side.isNull() | (prev_side == F.col(side))
     if ttl_ms is not None:
-        brk = brk | ((F.col("_gap") - F.lag("_gap").over(w)) > F.lit(ttl_ms))
+        brk = brk | ~within(F.col("_gap"), F.lag("_gap").over(w), ttl_ms)
     running = w.rowsBetween(_UNBOUNDED, Window.currentRow)
     r = r.select("*", F.row_number().over(w).alias("_rn"), brk.alias("_brk"),
                  F.lag("row").over(w).alias("_prev"),
@@ -116,7 +121,7 @@ def _carried(r: DataFrame, key: str, side: str, ttl_ms: int | None) -> DataFrame
     before = F.lag("_l_side").over(w)
     cond = before.isNotNull() & (before != F.col("_f_side"))
     if ttl_ms is not None:
-        cond = cond & ((F.col("_f_gap") - F.lag("_l_gap").over(w)) <= F.lit(ttl_ms))
+        cond = cond & within(F.col("_f_gap"), F.lag("_l_gap").over(w), ttl_ms)
     summary = summary.select("*", F.coalesce(cond, F.lit(False)).alias("_cond"), F.lag("_l_row").over(w).alias("_p_row"),
                              F.lead("_f_side").over(w).alias("_n_side"), F.lead("_f_gap").over(w).alias("_n_gap"))
     const = F.col("_later_brk") | ~F.col("_cond")
@@ -154,7 +159,7 @@ def is_unmatched(ttl_ms: int | None = None) -> Column:
     key does not take it."""
     taken = F.col("next_side").isNotNull() & (F.col("next_side") != F.col("side"))
     if ttl_ms is not None:
-        taken = taken & ((F.col("next_gap") - F.col("gap")) <= F.lit(ttl_ms))
+        taken = taken & within(F.col("next_gap"), F.col("gap"), ttl_ms)
     return F.col("waiting") & ~F.coalesce(taken, F.lit(False))
 
 
@@ -191,7 +196,7 @@ def pair_once_timer(rows: DataFrame, *, key: str = "device_id", side: str = "sid
     t0 = order[0]
     src = rows.select(F.col(key), F.col(side), *[F.col(c) for c in payload],
                       (F.col(side) != F.lit(left)).cast("int").alias("_rank"))
-    src = src.withColumn("_slot", F.floor(F.col(t0) / ttl_ms))
+    src = src.withColumn("_slot", time_slot(F.col(t0), ttl_ms))
     src = src.join(_bursts(src.select(key, "_slot").distinct(), key), [key, "_slot"]).select(*src.columns, "_burst")
     sort_cols = [key, "_burst", *order, "_rank", *ties]
     src = src.repartition(key, "_burst").sortWithinPartitions(*sort_cols)

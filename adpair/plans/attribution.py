@@ -3,9 +3,11 @@ rule, the documents it produces, and the reports built on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adpair.functions.json import time_slot, within
+from adpair.operators.clean import SEND_CODE, THIRD_PARTY_LOGIN, VALIDATE_CODE
 from adpair.operators.documents import documents, encode, index_action
 from adpair.operators.pairing import (
     CHUNK_MS,
@@ -17,7 +19,7 @@ from adpair.operators.pairing import (
     walk,
 )
 from adpair.plans.feeds import clean_pair, reject_rows
-from adpair.plans.inputs import broker_millis, tagged
+from adpair.plans.inputs import CLICK_TOPIC, GATEWAY_TOPIC, broker_millis, classified_clicks, classified_gateway, tagged, topic
 from adpair.session import scratch_path, stored
 from adpair.sinks.index import DEFAULT_INDEX, write_index
 from adpair.sinks.quarantine import write_quarantine
@@ -147,12 +149,13 @@ def multi_touch_credit(spark: SparkSession, tables: str, window_ms: int = TTL_MS
     Clicks and registrations meet by device and time slot, so that a device
     with very many rows is spread over tasks."""
     clicks, registrations = clean_pair(spark, tables)
-    slot = lambda ts: F.floor(F.col(ts) / window_ms)
+    slot = lambda ts: time_slot(F.col(ts), window_ms)
     users = registrations.groupBy("user_id").agg(F.min(F.struct("reg_ts", "partition", "offset", "device_id")).alias("at")).select(
         "user_id", "at.reg_ts", "at.device_id")
     users = users.withColumn("slot", F.explode(F.array(slot("reg_ts"), slot("reg_ts") - 1)))
     seen = clicks.select("device_id", "creative_id", "click_ts", slot("click_ts").alias("slot")).distinct()
-    touches = users.join(seen, ["device_id", "slot"]).where(F.col("click_ts").between(F.col("reg_ts") - window_ms, F.col("reg_ts")))
+    touches = users.join(seen, ["device_id", "slot"]).where(
+        (F.col("click_ts") <= F.col("reg_ts")) & within(F.col("reg_ts"), F.col("click_ts"), window_ms))
     by_ad = touches.groupBy("user_id", "creative_id").agg(
         F.count("*").alias("n"), F.min("click_ts").alias("first"), F.max("click_ts").alias("last"))
     by_user = by_ad.groupBy("user_id").agg(
@@ -164,6 +167,47 @@ def multi_touch_credit(spark: SparkSession, tables: str, window_ms: int = TTL_MS
         F.count_if(F.col("latest.creative_id") == F.col("creative_id")).alias("last_touches"))
 
 
+def signup_funnel(spark: SparkSession, tables: str, window_ms: int = TTL_MS) -> DataFrame:
+    """Per ad, how many clicking devices go on to ask for an SMS code, to enter it, or
+    to sign up through another provider, each within 20 minutes of a click.
+
+    Clicks meet the calls of their own time slot and the next one, so a device with
+    very many rows is spread over tasks.  Of the calls after a click only the first of
+    each kind matters, so no pairs of clicks and calls are formed."""
+    calls = classified_gateway(topic(spark, tables, GATEWAY_TOPIC), matching_only=True).where(
+        F.col("unwrapped") & (F.col("device_id") != "") & F.col("reg_ts").isNotNull())
+    known, path, at = F.coalesce(F.col("user_id") > 0, F.lit(False)), F.col("request_path"), F.col("reg_ts")
+    slot = time_slot(at, window_ms)
+    calls = calls.select(
+        "device_id", F.explode(F.array(slot, slot - 1)).alias("slot"), at.alias("ts"), F.when(path.contains(SEND_CODE), at).alias("sent"),
+        F.when(path.contains(VALIDATE_CODE) & known, at).alias("entered"), F.when(path.contains(THIRD_PARTY_LOGIN) & known, at).alias("other"))
+    clicks = classified_clicks(topic(spark, tables, CLICK_TOPIC)).where("eligible").select(
+        "device_id", time_slot(F.col("click_ts"), window_ms).alias("slot"), F.col("click_ts").alias("ts"), "creative_id")
+    onwards = Window.partitionBy("device_id", "slot").orderBy("ts").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    rows = clicks.unionByName(calls, allowMissingColumns=True).select("*", F.min("entered").over(onwards).alias("next_entered"))
+    rows = rows.select("*", F.min(F.when(F.col("sent").isNotNull(), F.struct("sent", "next_entered"))).over(onwards).alias("first"),
+                       F.min("other").over(onwards).alias("next_other")).where("creative_id is not null")
+    soon = lambda c: F.max(within(F.col(c), F.col("ts"), window_ms).cast("int"))
+    devices = rows.groupBy("creative_id", "device_id").agg(
+        soon("first.sent").alias("asked"), soon("first.next_entered").alias("validated"), soon("next_other").alias("third_party"))
+    return devices.groupBy("creative_id").agg(F.count("*").alias("clicked"), *(F.sum(c).alias(c) for c in ("asked", "validated", "third_party")))
+
+
+def timer_burst_report(spark: SparkSession, tables: str, ttl_ms: int = TTL_MS) -> DataFrame:
+    """Each device's bursts of records between pauses longer than the time limit: what
+    the timer rule has to walk in one go.
+
+    Rows of one time slot as long as the limit are never apart, so only the first and
+    last row of each slot are put in order."""
+    rows = tagged(spark, tables).select("side", *PAIR_TIES, "device_id", "ts").dropDuplicates(["side", *PAIR_TIES])
+    slots = rows.groupBy("device_id", time_slot(F.col("ts"), ttl_ms).alias("slot")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
+    order = Window.partitionBy("device_id").orderBy("slot")
+    slots = slots.select("*", (~within(F.col("first_ts"), F.lag("last_ts").over(order), ttl_ms)).cast("long").alias("starts"))
+    return slots.select("*", F.sum("starts").over(order).alias("burst")).groupBy("device_id", "burst").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n").alias("row_count"))
+
+
 def creative_match_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Share of each creative's eligible clicks that were attributed."""
     w = walked(spark, tables).where(F.col("side") == "click")
@@ -183,7 +227,7 @@ def time_to_register_quantiles(spark: SparkSession, tables: str, accuracy: int =
 def attribution_counts_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Daily attributions and distinct users per creative and country (UTC days)."""
     d = attribution_documents(spark, tables)
-    day = F.date_from_unix_date(F.floor(F.col("ts") / DAY_MS).cast("int"))
+    day = F.date_from_unix_date(time_slot(F.col("ts"), DAY_MS).try_cast("int"))
     return d.groupBy(day.alias("day"), "creative_id", "country").agg(
         F.count(F.lit(1)).alias("attributions"), F.countDistinct("user_id").alias("users"))
 

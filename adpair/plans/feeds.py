@@ -59,7 +59,7 @@ def clean_clicks(spark: SparkSession, tables: str) -> DataFrame:
 
 def clean_registrations(spark: SparkSession, tables: str) -> DataFrame:
     """Registrations from the sign-up endpoints."""
-    return registrations(classified_gateway(topic(spark, tables, GATEWAY_TOPIC))).dropDuplicates(ID)
+    return registrations(classified_gateway(topic(spark, tables, GATEWAY_TOPIC), matching_only=True)).dropDuplicates(ID)
 
 
 def reject_rows(spark: SparkSession, tables: str, with_text: bool = False) -> DataFrame:
@@ -87,7 +87,7 @@ def reject_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
 def tagged_union_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Eligible clicks and registrations in one table, tagged by side."""
     c = clicks(classified_clicks(topic(spark, tables, CLICK_TOPIC)))
-    g = registrations(classified_gateway(topic(spark, tables, GATEWAY_TOPIC)))
+    g = registrations(classified_gateway(topic(spark, tables, GATEWAY_TOPIC), matching_only=True))
     return tagged_union(c, g).dropDuplicates(["side", *ID])
 
 
@@ -133,7 +133,7 @@ def retry_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 def clean_pair(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()):
     c = clicks(classified_clicks(topic(spark, tables, CLICK_TOPIC), keep), extra=keep).dropDuplicates(ID)
-    g = registrations(classified_gateway(topic(spark, tables, GATEWAY_TOPIC), keep), extra=keep).dropDuplicates(ID)
+    g = registrations(classified_gateway(topic(spark, tables, GATEWAY_TOPIC), keep, matching_only=True), extra=keep).dropDuplicates(ID)
     return c, g
 
 
@@ -178,6 +178,7 @@ def distinct_devices_approx(spark: SparkSession, tables: str, rsd: float = 0.02)
                                         F.approx_count_distinct("device_id", rsd).alias("devices"))
 
 
+LONGEST_MS = 2 ** 63 - 1
 LATENESS_BUCKETS = (("negative", None, 0), ("0-1s", 0, 1_000), ("1s-1m", 1_000, 60_000),
                     ("1m-10m", 60_000, 600_000), ("10m-1h", 600_000, 3_600_000),
                     ("1h-12h", 3_600_000, 43_200_000), ("12h+", 43_200_000, None))
@@ -186,8 +187,9 @@ LATENESS_BUCKETS = (("negative", None, 0), ("0-1s", 0, 1_000), ("1s-1m", 1_000,
 def feed_lateness(spark: SparkSession, tables: str) -> DataFrame:
     """How late eligible events reach the topics, in fixed buckets."""
     c, g = clean_pair(spark, tables, keep=("timestamp",))
-    rows = (c.select(F.lit("click").alias("feed"), (broker_millis() - F.col("click_ts")).alias("late"))
-            .unionByName(g.select(F.lit("gateway").alias("feed"), (broker_millis() - F.col("reg_ts")).alias("late"))))
+    # A difference beyond 64 bits comes from a time far in the past.
+    late = lambda ts: F.coalesce(F.try_subtract(broker_millis(), F.col(ts)), F.lit(LONGEST_MS)).alias("late")
+    rows = c.select(F.lit("click").alias("feed"), late("click_ts")).unionByName(g.select(F.lit("gateway").alias("feed"), late("reg_ts")))
     bucket = None
     for name, lo, hi in LATENESS_BUCKETS:
         cond = (F.col("late") < hi) if lo is None else (F.col("late") >= lo) if hi is None else \

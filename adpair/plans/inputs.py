@@ -29,16 +29,21 @@ def classified_clicks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     return classify_clicks(decode_records(records, keep=keep))
 
 
-def classified_gateway(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    return classify_gateway(decode_records(records, keep=keep))
+def classified_gateway(records: DataFrame, keep: tuple[str, ...] = (), matching_only: bool = False) -> DataFrame:
+    return classify_gateway(decode_records(records, keep=keep), matching_only=matching_only)
 
 
 def tagged(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Eligible clicks and registrations of both topics, one table, tagged by
     side.  Copies of a record are still present; the pair-once walk drops
     them inside its own sort, which saves a separate shuffle."""
-    c = classified_clicks(topic(spark, tables, CLICK_TOPIC), keep).where("eligible")
-    g = classified_gateway(topic(spark, tables, GATEWAY_TOPIC), keep).where("eligible")
+    return tagged_records(topic(spark, tables, CLICK_TOPIC), topic(spark, tables, GATEWAY_TOPIC), keep)
+
+
+def tagged_records(click_records: DataFrame, gateway_records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """As ``tagged``, for records given as tables."""
+    c = classified_clicks(click_records, keep).where("eligible")
+    g = classified_gateway(gateway_records, keep, matching_only=True).where("eligible")
     cols_c = ["partition", "offset", "device_id", "creative_id", "country", "click_ts", *keep]
     cols_g = ["partition", "offset", "user_id", "device_id", "reg_ts", *keep]
     return tagged_union(c.select(*cols_c), g.select(*cols_g), extra=keep)

@@ -116,3 +116,16 @@ def test_tables_match_model(spark, data_dir, sf):
             for r in feeds.clean_clicks(spark, path).collect()} == cc
     assert {(r.partition, r.offset): (r.user_id, r.device_id, r.reg_ts)
             for r in feeds.clean_registrations(spark, path).collect()} == rg
+
+
+@pytest.mark.parametrize("number", ["12.70", "1e5", "-0.50", "42", "12345678901234567890"])
+def test_numbers_as_device_ids_keep_their_text_on_both_feeds(spark, number):
+    whole = GATEWAY.replace('"dev-1"', number)
+    leaf = '{"id":7,"idfdt":%s}' % number
+    data = '{"dataObject":%s}' % leaf
+    as_text = lambda t: '"%s"' % t.replace("\\", "\\\\").replace('"', '\\"')
+    texts = [whole, whole.replace(leaf, as_text(leaf)), whole.replace(data, as_text(data.replace(leaf, as_text(leaf))))]
+    gateway = classify_gateway(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    clicks = classify_clicks(spark.createDataFrame([(CLICK.replace('"dev-1"', number),)], "text string")).collect()
+    assert [r.device_id for r in [*gateway, *clicks]] == [number] * 4
+    assert all(r.eligible for r in gateway)

@@ -159,3 +159,14 @@ def test_chunk_report(spark, data_dir):
 def test_batch_plan_stays_in_the_jvm(spark, data_dir):
     plan = attribution.pair_once_ttl(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_times_at_both_ends_of_the_range(spark):
+    far = 2 ** 63 - 808
+    rows = [("click", 0, 0, "d", -far, None, "cr", "GB"), ("registration", 0, 1, "d", far, 1, None, None),
+            ("click", 0, 2, "e", far - 5, None, "cr", "GB"), ("registration", 0, 3, "e", far, 1, None, None)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    walked = walk(df, ttl_ms=TTL)
+    assert [(p.left.offset, p.right.offset) for p in pairs_from_walk(walked).collect()] == [(2, 3)]
+    assert {(r.row.offset, r.reason) for r in unmatched(walked, ttl_ms=TTL).collect()} == {(0, "expired"), (1, "pending")}
+    assert [(p.left.offset, p.right.offset) for p in pair_once_timer(df, ttl_ms=TTL).collect()] == [(2, 3)]

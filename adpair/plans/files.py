@@ -66,18 +66,34 @@ def file_pairs(spark: SparkSession, root: str, click_dir: str = CLICK_EXPORTS,
     return pairs_from_walk(walk(rows, ttl_ms=ttl_ms, order=("ts",), ties=tuple(LINE_ID)))
 
 
+class UnusableLine(ValueError):
+    """A line that the file job can't use, met in strict mode."""
+
+    def __init__(self, feed: str, file: str, line_no: int, reason: str) -> None:
+        super().__init__(f"unusable line in the {feed} feed: {file}, line {line_no}: {reason}")
+        self.feed, self.file, self.line_no, self.reason = feed, file, line_no, reason
+
+
 def attribution_files(spark: SparkSession, root: str, click_dir: str = CLICK_EXPORTS,
                       gateway_dir: str = GATEWAY_EXPORTS, index: str = DEFAULT_INDEX,
                       bulk_path: str | None = None, quarantine: str | None = None,
-                      index_options: dict | None = None) -> DataFrame:
+                      index_options: dict | None = None, on_error: str = "quarantine") -> DataFrame:
     """The file job: read both export folders, quarantine unusable lines,
     pair, encode each attribution as JSON and write it to the index.
 
     ``index_options`` go to the index writer (for example ``hosts``); without
-    them the bulk requests are written as files below ``bulk_path``.  Returns
-    the attributions: ``user_id, creative_id, country, ts``."""
-    write_quarantine(reject_lines(spark, root, click_dir, gateway_dir, with_text=True),
-                     quarantine or scratch_path(spark, "quarantine-files"))
+    them the bulk requests are written as files below ``bulk_path``.  With
+    ``on_error="fail"`` no line is set aside: an unusable one stops the job with an
+    ``UnusableLine`` error before anything is written.  Returns the attributions:
+    ``user_id, creative_id, country, ts``."""
+    if on_error == "fail":
+        for line in reject_lines(spark, root, click_dir, gateway_dir).take(1):
+            raise UnusableLine(line.feed, line.file, line.line_no, line.reason)
+    elif on_error != "quarantine":
+        raise ValueError(f"unknown on_error {on_error!r}")
+    else:
+        write_quarantine(reject_lines(spark, root, click_dir, gateway_dir, with_text=True),
+                         quarantine or scratch_path(spark, "quarantine-files"))
     p = file_pairs(spark, root, click_dir, gateway_dir)
     doc_id = pair_doc_id(["left.file", "left.line_no"], ["right.file", "right.line_no"])
     docs = p.select(doc_id.alias("doc_id"), F.col("right.user_id").alias("user_id"), F.col("left.creative_id").alias("creative_id"),

@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpair.plans.attribution import DAY_MS, HOUR_MS, attribution_documents
+from adpair.functions.json import within
+from adpair.plans.attribution import DAY_MS, HOUR_MS, TTL_MS, attribution_documents
+from adpair.plans.feeds import clean_registrations
 from adpair.plans.inputs import INDEX_TABLE, table
 from adpair.session import scratch_path, stored
 from adpair.sinks.index import DEFAULT_INDEX, read_bulk_files, write_index
@@ -101,3 +103,13 @@ def index_sink_roundtrip(spark: SparkSession, tables: str, path: str | None = No
     target = path or scratch_path(spark, "index-bulk")
     write_index(attribution_documents(spark, tables), DEFAULT_INDEX, path=target)
     return read_bulk_files(spark, target, "user_id bigint, creative_id string, country string, ts bigint")
+
+
+def returning_user_attributions(spark: SparkSession, tables: str, window_ms: int = TTL_MS) -> DataFrame:
+    """New attributions of users who had registered or been attributed before, more than
+    20 minutes earlier: ads should be credited with new users only."""
+    seen = clean_registrations(spark, tables).select("user_id", F.col("reg_ts").alias("ts")).unionByName(
+        table(spark, tables, INDEX_TABLE).select("user_id", "ts"))
+    first = seen.groupBy("user_id").agg(F.min("ts").alias("known_since"))
+    return attribution_documents(spark, tables).join(first, "user_id").where(
+        ~within(F.col("ts"), F.col("known_since"), window_ms)).select("doc_id", "user_id", "creative_id", "country", "ts", "known_since")

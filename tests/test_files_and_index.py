@@ -7,14 +7,15 @@ import tempfile
 import urllib.error
 import urllib.request
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from adpair.operators.documents import index_action
 from adpair.plans import index
-from adpair.plans.files import text_source
-from adpair.sinks.index import _Bulk, read_bulk_files, write_index
+from adpair.plans.files import UnusableLine, attribution_files, text_source
+from adpair.sinks.index import _Bulk, read_bulk_files, refusals, write_index
 from adpair.sources.files import read_lines
 from adpair.sources.topics import kafka_options
 
@@ -131,6 +132,27 @@ def test_http_writer_gives_up_without_hosts_and_reports_refused_documents(monkey
     assert len(index.stored) == 9
 
 
+def test_refused_documents_are_kept_with_their_error(monkeypatch):
+    monkeypatch.setattr(urllib.request, "urlopen", FakeIndex(refuse={f"d{i}" for i in range(30)}))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [f"d{i}" for i in range(40)], "user_id": list(range(40))})
+    refused = pa.Table.from_batches(refusals(iter([batch]), {"index": "attr", "hosts": "http://a", "batch_rows": "7"})).to_pylist()
+    assert [json.loads(r["request"].splitlines()[0])["index"]["_id"] for r in refused] == [f"d{i}" for i in range(30)]
+    assert all("mapping" in r["error"] for r in refused)
+
+
+def test_withdrawn_documents_are_deleted(monkeypatch):
+    sent = []
+
+    def answer(request, timeout):
+        sent.extend(map(json.loads, request.data.decode().splitlines()))
+        return io.BytesIO(b'{"errors":true,"items":[{"delete":{"status":200}},{"delete":{"status":404}}]}')
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    bulk = _Bulk({"index": "attr", "hosts": "http://a", "delete": "true"}, ["doc_id"])
+    bulk.write([{"doc_id": "d1"}, {"doc_id": "d2"}])
+    assert sent == [{"delete": {"_index": "attr", "_id": i}} for i in ("d1", "d2")]
+
+
 def test_index_action_line(spark):
     df = spark.createDataFrame([("id-1",)], "doc_id string")
     line = df.select(index_action("attr", F.col("doc_id")).alias("a")).first().a
@@ -147,3 +169,15 @@ def test_merge_is_idempotent(spark):
     expected = [("a", 1, "cr_1", "US", 5), ("b", 3, "cr_3", "US", 7), ("c", 4, "cr_4", "US", 8)]
     assert sorted(map(tuple, once.collect())) == expected
     assert sorted(map(tuple, twice.collect())) == expected
+
+
+def test_strict_file_job_stops_at_an_unusable_line(spark, tmp_path):
+    click = '{"ef_idfdt":"d","creative_id":"cr_1","country":"US","event_timestamp":0}\n'  # invented
+    for folder, text in (("click", click), ("gateway", '{"requestPath":"/other"}\n')):
+        (tmp_path / "exports" / folder).mkdir(parents=True)
+        (tmp_path / "exports" / folder / "a.jsonl").write_text(text)
+    assert attribution_files(spark, str(tmp_path), on_error="fail").count() == 0
+    (tmp_path / "exports" / "click" / "b.jsonl").write_text(click + "{broken\n")
+    with pytest.raises(UnusableLine, match="line 2: malformed") as stopped:
+        attribution_files(spark, str(tmp_path), on_error="fail")
+    assert (stopped.value.feed, stopped.value.file) == ("click", "exports/click/b.jsonl")

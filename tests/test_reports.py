@@ -235,6 +235,50 @@ def test_cutover_and_credit(spark, world):
     assert all(found[c] == pytest.approx(v) for c, v in credit.items())
 
 
+def test_signup_funnel(spark, world):
+    calls = defaultdict(list)
+    for (feed, p, o), text in world.texts.items():
+        if feed == "gateway" and (p, o) in world.users and world.users[p, o][1]:
+            record = M.leading_object(text)
+            path, ts = M.as_text(record.get("requestPath")), M.as_long(record.get("responseTime"))
+            if path and ts is not None:
+                calls[world.users[p, o][1]].append((ts, path, (world.users[p, o][0] or 0) > 0))
+    steps = defaultdict(lambda: [set(), set(), set(), set()])
+    for c in world.clicks:
+        device, end = c["device_id"], c["ts"] + TTL
+        own = [call for call in calls[device] if c["ts"] <= call[0] <= end]
+        sent = [ts for ts, path, _ in own if M.ENDPOINTS[2] in path]
+        entered = any(known and M.ENDPOINTS[0] in path and ts >= min(sent, default=end + 1) for ts, path, known in own)
+        other = any(known and M.ENDPOINTS[1] in path for _, path, known in own)
+        for devices, reached in zip(steps[c["creative_id"]], (True, sent, entered, other)):
+            if reached:
+                devices.add(device)
+    expected = Counter((creative, *map(len, own)) for creative, own in steps.items())
+    assert bag(attribution.signup_funnel(spark, world.path)) == expected
+
+
+def test_bursts(spark, world):
+    times, expected = defaultdict(list), Counter()
+    for r in world.rows:
+        times[r["device_id"]].append(r["ts"])
+    for device, own in times.items():
+        bursts = []
+        for ts in sorted(own):
+            if not bursts or ts - bursts[-1][-1] > TTL:
+                bursts.append([])
+            bursts[-1].append(ts)
+        expected.update((device, n, b[0], b[-1], len(b)) for n, b in enumerate(bursts, 1))
+    assert bag(attribution.timer_burst_report(spark, world.path)) == expected
+
+
+def test_returning_users(spark, world):
+    known = {}
+    for user, ts in [(r["user_id"], r["ts"]) for r in world.regs] + [(row[1], row[4]) for row in world.index]:
+        known[user] = min(ts, known.get(user, ts))
+    expected = Counter((*d, known[d[1]]) for d in world.docs if d[4] - known[d[1]] > TTL)
+    assert bag(index.returning_user_attributions(spark, world.path)) == expected
+
+
 def test_nothing_set_aside_and_no_pairs(spark, tmp_path):
     # Invented records: one usable click, and a gateway call that is no registration.
     click = '{"ef_idfdt":"d","creative_id":"cr_1","country":"US","event_timestamp":0}'

@@ -31,8 +31,11 @@ PAIR_TIES = ("partition", "offset")
 
 
 def walked(spark: SparkSession, tables: str, ttl_ms: int | None = TTL_MS, chunk_ms: int = CHUNK_MS) -> DataFrame:
-    """The pair-once walk over both topics, one row per distinct eligible record."""
-    return walk(tagged(spark, tables), ttl_ms=ttl_ms, order=PAIR_ORDER, ties=PAIR_TIES, chunk_ms=chunk_ms)
+    """The pair-once walk over both topics, one row per distinct eligible record.
+
+    The walk reads its rows twice.  They are a small part of the records, so they are
+    written out once rather than decoded again."""
+    return walk(stored(tagged(spark, tables), "tagged"), ttl_ms=ttl_ms, order=PAIR_ORDER, ties=PAIR_TIES, chunk_ms=chunk_ms)
 
 
 def pair_once_ttl(spark: SparkSession, tables: str, ttl_ms: int | None = TTL_MS) -> DataFrame:
@@ -116,7 +119,7 @@ def index_actions(spark: SparkSession, tables: str, index: str = DEFAULT_INDEX)
 def pairs_as_run(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs of the deployed job: broker-time order, no expiry."""
     rows = tagged(spark, tables, keep=("timestamp",)).withColumn("_arrival", broker_millis())
-    w = walk(rows.drop("timestamp"), order=("_arrival",), ties=PAIR_TIES, ttl_ms=None)
+    w = walk(stored(rows.drop("timestamp"), "tagged"), order=("_arrival",), ties=PAIR_TIES, ttl_ms=None)
     return side_columns(pairs_from_walk(w))
 
 

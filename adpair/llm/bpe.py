@@ -79,6 +79,7 @@ class ByteBpe:
         self.added_word = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.added = {content: np.int32(i).tobytes() for content, i in added.items()}
         self.uneven = "|".join([UNEVEN_SPACES, *(f"\\Q{content}\\E" for content in added)])
+        self.longest = max(map(len, self.ids))
         self.packed = [np.int32(i).tobytes() for i in range(len(self.bytes_of))]
         self.words: dict[str, bytes] = dict(self.added)
         self.apart: dict[int, bool] = {}
@@ -127,10 +128,10 @@ class ByteBpe:
                 j += 1
 
     def encode_words(self, words: set[str]) -> None:
-        """Encode distinct words in depth-first order of their trie: sorted,
-        with the last token and the encoding of each prefix of the path."""
+        """Encode distinct words in depth-first order of their trie: sorted, with
+        the last token of each prefix of the path and where that token starts."""
         ids, apart, packed = self.ids, self.apart, self.packed
-        path, last, encoded = b"", [-1], [b""]
+        path, last, starts = b"", [-1], [0]
         for spelled in sorted(words):
             word = spelled.encode()
             shared = 0
@@ -138,9 +139,9 @@ class ByteBpe:
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1:], encoded[shared + 1:]
+            del last[shared + 1:], starts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - 1, -1, -1):
+                for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
                     token = ids.get(word[start:end])
                     if token is None:
                         continue
@@ -153,8 +154,13 @@ class ByteBpe:
                 else:
                     raise ValueError(f"the vocabulary lacks the byte {word[end - 1]}")
                 last.append(token)
-                encoded.append(encoded[start] + packed[token])
-            self.words[spelled] = encoded[-1]
+                starts.append(start)
+            # From the end, each token leads to the one before it.
+            tokens, at = [], len(word)
+            while at:
+                tokens.append(packed[last[at]])
+                at = starts[at]
+            self.words[spelled] = b"".join(reversed(tokens))
             path = word
 
     def split(self, text: str) -> list[str]:

@@ -3,10 +3,12 @@ passages against brute force, on rows that the tests make up."""
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from math import log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -210,3 +212,16 @@ def test_empty_tables(spark, documents):
                   bpe.decode_tokens(bpe.encode_texts(none, path), path), none.select(fingerprints.simhash(F.col("text"))),
                   neighbours.nearest_neighbours(vectors, vectors)):
         assert empty.count() == 0
+
+
+def test_memory_grows_with_the_length_of_a_word():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    word = "".join(random.Random(6).choices("acgtACGTé", k=1_000_000))
+    with open(path, encoding="utf-8") as f:
+        tokenizer = bpe.ByteBpe(f.read())
+    tracemalloc.start()
+    ids = tokenizer.encode(pa.array([word]))[0].values.to_numpy()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 * len(word)
+    assert ids.tolist() == Tokenizer.from_file(path).encode(word, add_special_tokens=False).ids

@@ -5,11 +5,12 @@ successive prefixes of a conversation and compares consecutive outputs: what a
 turn adds is its span.  If an output does not start with the one before it,
 the template rewrites history, and the turn says how much it replaces.
 
-The result is one row per turn.  A template may look back to the first turn, so
-every prefix is rendered whole: a task holds one conversation, and its time grows
-with the square of the number of turns.  ``marked_turns`` formats each turn by
-itself, so there only the turn is rendered and conversations of any length need
-little time and memory.
+The result is one row per turn.  Rendering every prefix whole takes time that grows
+with the square of the number of turns.  So each turn is first rendered after only
+the ``CONTEXT`` turns before it.  If the pieces then join to the rendering of the
+whole conversation and none of them replaces anything, they are taken.  If not, the
+template looks further back, and every prefix is rendered whole.  A task holds one
+conversation at a time.
 
 Defined results:
 
@@ -34,6 +35,8 @@ Template = Callable[[list[Turn]], str]
 
 # A private-use character: a template passes it through like any letter.
 PROBE = "\ue000"
+CONTEXT = 3
+BATCH = 2000
 
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # Strings that some chat model reads as control tokens.
@@ -91,6 +94,17 @@ def render_turn(template: Template, before: list[Turn], turn: Turn) -> tuple[str
     return piece, len(head), len(piece) - len(tail), len(earlier) - kept
 
 
+def render_conversation(template: Template, turns: list[Turn]) -> list[tuple[str, int, int, int]]:
+    """What ``render_turn`` gives for each of ``turns`` after all those before it."""
+    try:
+        near = [render_turn(template, turns[max(0, i - CONTEXT):i], turn) for i, turn in enumerate(turns)]
+        if len(turns) <= CONTEXT + 1 or not any(r for *_, r in near) and "".join(piece for piece, *_ in near) == template(turns):
+            return near
+    except Exception:  # the template may refuse a conversation that starts in the middle
+        pass
+    return [render_turn(template, turns[:i], turn) for i, turn in enumerate(turns)]
+
+
 FORMATTED = "conv_id long, position long, role string, piece string, text_start long, text_end long, learn boolean, replaced long"
 
 
@@ -106,19 +120,21 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns,
     rewrites history).  Rows of a conversation follow each other in one
     partition."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversation, position, before = None, 0, []
-        for batch in batches:
-            rows = []
-            for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
-                if conv_id != conversation:
-                    conversation, position, before = conv_id, 0, []
-                piece, start, end, replaced = render_turn(template, before, (role, text))
-                rows.append((conv_id, position, role, piece, start, end, role in learn_roles, replaced))
-                position += 1
-                if template is not marked_turns:
-                    before.append((role, text))
-            columns = zip(*rows) if rows else [[]] * len(kinds)
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds.values())], list(kinds))
+        given = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))))
+        rows = []
+        for conv_id, own in groupby(given, key=lambda row: row[0]):
+            said = [(role, text) for _, role, text in own]
+            rendered = render_conversation(template, said)
+            rows += ((conv_id, n, role, piece, start, end, role in learn_roles, replaced)
+                     for n, ((role, _), (piece, start, end, replaced)) in enumerate(zip(said, rendered)))
+            if len(rows) >= BATCH:
+                yield laid(rows)
+                rows = []
+        yield laid(rows)
+
+    def laid(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [[]] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(columns, kinds.values())], list(kinds))
 
     whole, text = pa.int64(), pa.string()
     kinds = {"conv_id": whole, "position": whole, "role": text, "piece": text, "text_start": whole, "text_end": whole,

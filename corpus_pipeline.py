@@ -22,8 +22,9 @@ from adpair.session import stored
 
 def identified(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Documents in a known language, which is filled in where ``lang`` is null.
-    Those without a letter go, and those unlike all labelled documents.  Where no
-    document is labelled, no language is known and all with a letter stay."""
+    Those without a letter go, and of those without a ``lang`` the ones unlike all
+    labelled documents.  Where no document is labelled, no language is known and all
+    with a letter stay."""
     unseen = held_out(F.col("doc_id"))
     texts, languages = labelled_sample(documents.where(~unseen))
     if not texts:
@@ -31,7 +32,8 @@ def identified(spark: SparkSession, documents: DataFrame, tables: str) -> DataFr
     known = known_text(texts, labelled_sample(documents.where(unseen))[0])
     found = identify_language(documents, train_network(texts, languages), language="_language", score="_score", known=known)
     filled = F.coalesce("lang", "_language").alias("lang")
-    return found.where(F.col("_language") != UNKNOWN).select(*(filled if c == "lang" else c for c in documents.columns))
+    labelled = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    return found.where(labelled | (F.col("_language") != UNKNOWN)).select(*(filled if c == "lang" else c for c in documents.columns))
 
 
 def deduplicated(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:

@@ -108,7 +108,9 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(word, pa.string()), pa.array(near, pa.string()), pa.array(n, pa.int64())],
                                           ["word", "near", "near_n"])
 
-    ordered = listed.repartition(*key).sortWithinPartitions(*key, "spelled")
+    # The rows are few for the work they make, so their partitions are not merged.
+    tasks = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = listed.repartition(tasks, *key).sortWithinPartitions(*key, "spelled")
     return ordered.mapInArrow(run, "word string, near string, near_n long")
 
 

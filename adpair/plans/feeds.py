@@ -62,14 +62,19 @@ def clean_registrations(spark: SparkSession, tables: str) -> DataFrame:
     return registrations(classified_gateway(topic(spark, tables, GATEWAY_TOPIC), matching_only=True)).dropDuplicates(ID)
 
 
-def reject_rows(spark: SparkSession, tables: str, with_text: bool = False) -> DataFrame:
+def set_aside_records(click_records: DataFrame, gateway_records: DataFrame, with_text: bool = True) -> DataFrame:
     """Records set aside, with the first reason that applies (copies once)."""
-    c = set_aside(classified_clicks(topic(spark, tables, CLICK_TOPIC)), "click", ID, "text" if with_text else None)
-    g = set_aside(classified_gateway(topic(spark, tables, GATEWAY_TOPIC)), "gateway", ID,
-                  "text" if with_text else None)
+    text = "text" if with_text else None
+    c = set_aside(classified_clicks(click_records), "click", ID, text)
+    g = set_aside(classified_gateway(gateway_records), "gateway", ID, text)
     return c.unionByName(g).dropDuplicates(["feed", *ID])
 
 
+def reject_rows(spark: SparkSession, tables: str, with_text: bool = False) -> DataFrame:
+    """Records of both topics that the flow can't use."""
+    return set_aside_records(topic(spark, tables, CLICK_TOPIC), topic(spark, tables, GATEWAY_TOPIC), with_text)
+
+
 def rejects(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
     """Quarantine unusable topic records with their reason and raw text.
 

@@ -46,6 +46,7 @@ from adpair.functions.json import time_slot, within
 
 _UNBOUNDED = Window.unboundedPreceding
 CHUNK_MS = 3_600_000
+FILTER_BITS = 1 << 26  # 1 million words of 64 bits, 16 MB
 
 
 def walk(rows: DataFrame, *, key: str = "device_id", side: str = "side", left: str = "click",
@@ -109,6 +110,23 @@ def walk(rows: DataFrame, *, key: str = "device_id", side: str = "side", left: s
         (ends & F.col("_n_side").isNull()).alias("last"))
 
 
+def able_to_pair(rows: DataFrame, *, key: str = "device_id", side: str = "side", left: str = "click",
+                 bits: int = FILTER_BITS) -> DataFrame:
+    """``rows`` without most of those of side ``left`` whose key never occurs on the
+    other side.  Pairs stay the same, but far fewer rows have to be shuffled and sorted.
+
+    The keys of the other side are hashed into a table of ``bits`` bits, a Bloom
+    filter with one hash function.  It is sent to all executors, and its size doesn't
+    grow with the data; with many more keys than bits it only lets more rows through."""
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    word, bit = F.floor(place / 64).alias("_word"), (place % 64).cast("int").alias("_bit")
+    others = rows.where(F.col(side) != left)
+    marks = others.select(word, bit).groupBy("_word").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_bit"))).alias("_marks"))
+    own = rows.where(F.col(side) == left).select("*", word, bit).join(F.broadcast(marks), "_word")
+    return own.where(F.getbit("_marks", F.col("_bit")) == 1).select(*rows.columns).unionByName(others)
+
+
 def _carried(r: DataFrame, key: str, side: str, ttl_ms: int | None) -> DataFrame:
     """Per chunk: whether its first row pairs with the last one before it, that
     row, and the first row after the chunk."""

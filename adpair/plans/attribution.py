@@ -11,6 +11,7 @@ from adpair.operators.clean import SEND_CODE, THIRD_PARTY_LOGIN, VALIDATE_CODE
 from adpair.operators.documents import documents, encode, index_action
 from adpair.operators.pairing import (
     CHUNK_MS,
+    able_to_pair,
     pair_once_timer,
     pairs_from_walk,
     is_unmatched,
@@ -40,7 +41,8 @@ def walked(spark: SparkSession, tables: str, ttl_ms: int | None = TTL_MS, chunk_
 
 def pair_once_ttl(spark: SparkSession, tables: str, ttl_ms: int | None = TTL_MS) -> DataFrame:
     """Pairs under the 20-minute rule, the default attribution rule."""
-    return side_columns(pairs_from_walk(walked(spark, tables, ttl_ms)))
+    rows = able_to_pair(stored(tagged(spark, tables), "tagged"))
+    return side_columns(pairs_from_walk(walk(rows, ttl_ms=ttl_ms, order=PAIR_ORDER, ties=PAIR_TIES)))
 
 
 def pair_once(spark: SparkSession, tables: str) -> DataFrame:

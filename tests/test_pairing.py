@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model as M
-from adpair.operators.pairing import pair_once_timer, pairs_from_walk, unmatched, walk
+from adpair.operators.pairing import able_to_pair, pair_once_timer, pairs_from_walk, unmatched, walk
 from adpair.plans import attribution, inputs
 
 MIN = 60_000
@@ -170,3 +170,17 @@ def test_times_at_both_ends_of_the_range(spark):
     assert [(p.left.offset, p.right.offset) for p in pairs_from_walk(walked).collect()] == [(2, 3)]
     assert {(r.row.offset, r.reason) for r in unmatched(walked, ttl_ms=TTL).collect()} == {(0, "expired"), (1, "pending")}
     assert [(p.left.offset, p.right.offset) for p in pair_once_timer(df, ttl_ms=TTL).collect()] == [(2, 3)]
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 26])
+def test_clicks_that_cannot_pair_are_left_out(spark, bits):
+    rng = random.Random(7)
+    rows = [("click" if rng.random() < 0.8 else "registration", 0, i, f"dev-{rng.randrange(90)}", rng.randrange(600) * MIN, i, "cr", "GB")
+            for i in range(300)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    left = able_to_pair(df, bits=bits)
+    found, expected = (sorted(map(str, pairs_from_walk(walk(r, ttl_ms=TTL)).collect())) for r in (left, df))
+    assert found == expected
+    registered = {r[3] for r in rows if r[0] == "registration"}
+    if bits > 64:
+        assert {r.offset for r in left.collect()} == {r[2] for r in rows if r[3] in registered}

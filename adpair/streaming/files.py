@@ -17,39 +17,46 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def export_stream(spark: SparkSession, folder: str):
-    """Lines of files landing below ``folder``: ``file, line_no, text``.
+    """Lines of files landing below ``folder``: ``file, line_no, text`` and the time
+    at which the file was written, ``landed``.
 
     Each new file is read whole and split into numbered lines; the
     checkpoint remembers which files were processed."""
     raw = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-           .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+           .option("recursiveFileLookup", "true").load(folder)
+           .select("path", "content", F.col("modificationTime").alias("landed")))
     lines = lines_of_files(raw, folder)
-    return lines.select("file", "line_no", export_text(lines).alias("text"))
+    return lines.select("file", "line_no", export_text(lines).alias("text"), "landed")
+
+
+def start_file_quarantine(spark: SparkSession, click_folder: str, gateway_folder: str, path: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Stream the unusable lines of export files, with reason and text, to a Parquet folder."""
+    c, g = classify_clicks(export_stream(spark, click_folder)), classify_gateway(export_stream(spark, gateway_folder))
+    rejects = set_aside(c, "click", LINE_ID, "text").unionByName(set_aside(g, "gateway", LINE_ID, "text"))
+    return (rejects.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+            .partitionBy("feed", "reason").trigger(**(trigger or {"availableNow": True})).start())
 
 
 def start_file_attribution(spark: SparkSession, click_folder: str, gateway_folder: str, checkpoint: str,
-                           index: str = DEFAULT_INDEX, index_options: dict | None = None,
-                           quarantine: str | None = None, delay: str = WATERMARK_DELAY,
+                           index: str = DEFAULT_INDEX, index_options: dict | None = None, delay: str = WATERMARK_DELAY,
                            ttl_ms: int = TTL_MS, trigger: dict | None = None) -> StreamingQuery:
     """Clean, pair (20-minute rule, event time, watermark ``delay`` per side)
-    and index the attributions of export files as they land.  Unusable
-    lines go to ``quarantine`` (Parquet) when given."""
+    and index the attributions of export files as they land.  Unusable lines
+    are left to :func:`start_file_quarantine`."""
     c = classify_clicks(export_stream(spark, click_folder))
     g = classify_gateway(export_stream(spark, gateway_folder))
     sides = []
-    for rows, ts in ((clicks(c, LINE_ID), "click_ts"), (registrations(g, LINE_ID), "reg_ts")):
-        sides.append(rows.withColumn("event_time", event_time(ts)).withWatermark("event_time", delay))
+    for rows, ts in ((clicks(c, LINE_ID, ("landed",)), "click_ts"), (registrations(g, LINE_ID, ("landed",)), "reg_ts")):
+        # A wrong time far ahead must not carry the watermark along.
+        bounded = F.least(event_time(ts), F.col("landed"))
+        sides.append(rows.withColumn("event_time", bounded).withWatermark("event_time", delay))
     t = tagged_union(sides[0], sides[1], LINE_ID, extra=("event_time",)).withColumnRenamed("file", "partition") \
         .withColumnRenamed("line_no", "offset")
     out = pair_stream(t, mode="gap", ttl_ms=ttl_ms)
-    rejects = set_aside(c, "click", LINE_ID, "text").unionByName(set_aside(g, "gateway", LINE_ID, "text"))
 
     def write_batch(batch, batch_id):
         write_index(documents_of(pairs_of(batch, partition_type="string")), index, **(index_options or {}))
 
-    if quarantine:
-        (rejects.writeStream.format("parquet").option("path", quarantine)
-         .option("checkpointLocation", checkpoint.rstrip("/") + "-quarantine").partitionBy("feed", "reason")
-         .trigger(**(trigger or {"availableNow": True})).start().awaitTermination())
     return (out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
             .foreachBatch(write_batch).trigger(**(trigger or {"availableNow": True})).start())

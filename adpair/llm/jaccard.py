@@ -1,10 +1,9 @@
 """Near-duplicate join on the Jaccard similarity of word n-grams.
 
-A MinHash LSH forest finds the candidates.  Each tree sorts the documents by a
-few of their minimum hashes; documents that share a long prefix there are
-alike.  The prefix is shortened until a pair at the threshold shares one in
-some tree with the wanted probability.  Candidates are then grouped, and within
-each group the similarity is computed exactly.
+MinHash tables find the candidates.  Each table groups the documents by a few of
+their minimum hashes, as many as still let a pair at the threshold share all of
+them in some table with the wanted probability.  Candidates are then grouped, and
+within each group the similarity is computed exactly.
 
 Documents with equal n-gram sets are joined once and counted with their copies.
 Pairs are never listed: large groups are compared in blocks, and each document

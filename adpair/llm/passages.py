@@ -6,9 +6,9 @@ the same place.  Each text is therefore cut into runs of strings that share
 an anchor, and only runs with equal anchors are compared:
 
 * runs with equal bytes repeat each other as a whole and need no texts;
-* of the others, one copy of each goes into a suffix array per anchor.  Where
-  the order of suffixes shows a smaller position next to a string with as long
-  a common prefix, its longest previous factor reaches ``length``;
+* of the others, one copy of each goes into a suffix array per anchor, sorted by
+  the first ``length`` bytes.  Equal strings are neighbours there, and the first
+  position of each stays where only later copies are to go;
 * where very many different runs share an anchor, as around a passage that a
   large share of all documents quotes, their strings are counted by hash
   instead, spread over all tasks.

@@ -36,16 +36,20 @@ back to the chunk's rows where they already are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpair.functions.json import time_slot, within
+from adpair.session import stored
 
 _UNBOUNDED = Window.unboundedPreceding
 CHUNK_MS = 3_600_000
+PART_SLOTS = 12  # parts of four hours for a limit of 20 minutes
 FILTER_BITS = 1 << 26  # 1 million words of 64 bits, 16 MB
 
 
@@ -195,7 +199,7 @@ def unmatched(walked: DataFrame, *, ttl_ms: int | None = None) -> DataFrame:
 
 def pair_once_timer(rows: DataFrame, *, key: str = "device_id", side: str = "side", left: str = "click",
                     order: Sequence[str] = ("ts",), ties: Sequence[str] = ("partition", "offset"),
-                    ttl_ms: int = 1_200_000, dedupe: bool = True) -> DataFrame:
+                    ttl_ms: int = 1_200_000, dedupe: bool = True, part_slots: int = PART_SLOTS) -> DataFrame:
     """Pairs when every stored row sets a deadline ``ts + ttl_ms`` that is
     never withdrawn; before a row strictly later than a pending deadline is
     handled, the deadline fires and clears whatever row waits, even a newer
@@ -203,90 +207,122 @@ def pair_once_timer(rows: DataFrame, *, key: str = "device_id", side: str = "sid
     further time test.
 
     Stale deadlines make the outcome depend on earlier stored rows, so this
-    walk is sequential.  After a pause longer than ``ttl_ms``, though, every
-    deadline has fired and nothing waits: a key is cut there into bursts, which
-    are walked apart.  Rows are hash-partitioned by burst and sorted inside each
-    partition; one Arrow-batched pass per partition carries the state across
-    batches, so memory stays bounded by the rows of one key within ``ttl_ms``.
+    walk is sequential.  It is divided in two ways, neither of which changes the result:
+
+    * after a pause longer than ``ttl_ms`` every deadline has fired and nothing
+      waits, so a key is cut there into bursts, which are walked apart;
+    * a burst is cut into parts of ``part_slots`` times ``ttl_ms``.  Two walks of the same
+      rows soon agree, whatever they began with, so what a part leaves behind is
+      guessed from its second half.  All parts are then walked at once from the
+      guesses, and those whose guess was wrong are walked again until none is.
+      Each round settles at least one more part of a burst; mostly the first settles all.
+
+    A part's task keeps the waiting row and the distinct times of the rows stored
+    within ``ttl_ms``.  ``rows`` are read several times; pass a stored table.
 
     Output: key, ``left`` and ``right`` structs, as :func:`pair_once`."""
     payload = [c for c in rows.columns if c != side and c != key]
-    t0 = order[0]
-    src = rows.select(F.col(key), F.col(side), *[F.col(c) for c in payload],
-                      (F.col(side) != F.lit(left)).cast("int").alias("_rank"))
-    src = src.withColumn("_slot", time_slot(F.col(t0), ttl_ms))
-    src = src.join(_bursts(src.select(key, "_slot").distinct(), key), [key, "_slot"]).select(*src.columns, "_burst")
-    sort_cols = [key, "_burst", *order, "_rank", *ties]
-    src = src.repartition(key, "_burst").sortWithinPartitions(*sort_cols)
-    in_schema = src.schema
-    pay_schema = T.StructType([in_schema[c] for c in payload])
-    out_schema = T.StructType([in_schema[key], T.StructField("left", pay_schema), T.StructField("right", pay_schema)])
-    key_i, side_i = 0, 1
-    pay_idx = list(range(2, 2 + len(payload)))
-    t_idx = 2 + payload.index(t0)
-    tie_idx = [2 + payload.index(t) for t in ties]
-
-    def run(batches):
-        import collections
-
-        import pyarrow as pa
-
-        cur_key = object()
-        waiting = None
-        deadlines: collections.deque = collections.deque()
-        prev_ident = None
+    part = [key, "_burst", "_part"]
+    src = rows.select(key, side, *payload, (F.col(side) != F.lit(left)).cast("int").alias("_rank"),
+                      time_slot(F.col(order[0]), ttl_ms).alias("_slot"))
+    parts = _burst_parts(src.select(key, "_slot").distinct(), key, part_slots)
+    src = src.join(parts, [key, "_slot"]).withColumn("_times", F.lit(None).cast("array<bigint>"))
+    columns = [key, side, *payload, "_rank", "_burst", "_part", "_times"]
+    state_schema = T.StructType([T.StructField(c, src.schema[c].dataType) for c in columns])
+    row_schema = T.StructType([src.schema[c] for c in payload])
+    pair_schema = T.StructType([src.schema[key], T.StructField("left", row_schema), T.StructField("right", row_schema)])
+
+    def walked(some: DataFrame, starts: DataFrame | None, states: bool) -> DataFrame:
+        some = some.select(*columns)
+        some = some if starts is None else some.unionByName(starts)
+        some = some.repartition(*part).sortWithinPartitions(*part, F.col("_times").isNull(), *order, "_rank", *ties)
+        run = _timer_walk(key, side, left, payload, order[0], ties, ttl_ms, dedupe, states)
+        return some.mapInArrow(run, state_schema if states else pair_schema)
+
+    def after(ends: DataFrame) -> DataFrame:
+        return ends.withColumn("_part", F.col("_part") + 1)
+
+    followed = src.where("_followed")
+    ends = stored(walked(followed.where("_late"), None, True), "timer_ends")
+    again = ends.select(*part)
+    while not again.isEmpty():
+        redone = stored(walked(followed.join(again, part, "left_semi"), after(ends).join(again, part, "left_semi"), True), "timer_ends")
+        changed = redone.subtract(ends.select(*columns)).select(*part)
+        again = stored(after(changed).join(ends, part, "left_semi"), "timer_parts")
+        ends = stored(ends.join(redone, part, "left_anti").unionByName(redone), "timer_ends")
+    return walked(src, after(ends), False)
+
+
+def _burst_parts(slots: DataFrame, key: str, part_slots: int) -> DataFrame:
+    """Number the runs of neighbouring time slots of each key, and their parts of
+    ``part_slots`` slots.  An empty slot in between is a pause longer than the slot.
+
+    ``_followed`` marks parts that another part of the run follows, ``_late`` the
+    second half of a part."""
+    w = Window.partitionBy(key).orderBy("_slot")
+    after_pause = F.coalesce(F.col("_slot") - F.lag("_slot").over(w) > 1, F.lit(False))
+    bursts = slots.select(key, "_slot", after_pause.cast("int").alias("_new")).select(key, "_slot", F.sum("_new").over(w).alias("_burst"))
+    burst = Window.partitionBy(key, "_burst")
+    place = F.col("_slot") - F.min("_slot").over(burst)
+    length = F.max("_slot").over(burst) - F.min("_slot").over(burst)
+    number = lambda c: F.floor(c / part_slots)
+    return bursts.select(key, "_slot", "_burst", number(place).alias("_part"), (number(place) < number(length)).alias("_followed"),
+                         (place % part_slots >= part_slots // 2).alias("_late"))
+
+
+def _timer_walk(key: str, side: str, left: str, payload: Sequence[str], time: str, ties: Sequence[str],
+                ttl_ms: int, dedupe: bool, states: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The sequential walk over sorted parts, for ``mapInArrow``.
+
+    A row with ``_times`` (times of stored rows whose deadline is pending) holds what the
+    part before left behind: its other columns are the waiting row, if ``side`` is
+    given.  With ``states`` the result is one such row for each part, else its pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, waiting, times, previous = None, None, deque(), None
+
+        def state() -> dict:
+            own = dict(zip((key, "_burst", "_part"), part), _times=list(times))
+            return own if waiting is None else own | {side: waiting[0]} | waiting[1]
+
+        schema = None
         for batch in batches:
-            cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
-            out_key, out_l, out_r = [], [], []
-            for i in range(batch.num_rows):
-                k, burst = cols[key_i][i], cols[-1][i]
-                s = cols[side_i][i]
-                t = cols[t_idx][i]
-                if (k, burst) != cur_key:
-                    cur_key, waiting, prev_ident = (k, burst), None, None
-                    deadlines.clear()
-                ident = (s, *[cols[j][i] for j in tie_idx])
-                if dedupe and ident == prev_ident:
+            schema = pa.schema([f.with_nullable(True) for f in batch.schema])
+            row_type = pa.struct([batch.schema.field(c) for c in payload])
+            pair_schema = pa.schema([batch.schema.field(key), ("left", row_type), ("right", row_type)])
+            found = []
+            column = {c: batch.column(c).to_pylist() for c in batch.schema.names}
+            for i, now in enumerate(zip(column[key], column["_burst"], column["_part"])):
+                if now != part:
+                    if states and part is not None:
+                        found.append(state())
+                    part, waiting, times, previous = now, None, deque(), None
+                own, ts, row = column[side][i], column[time][i], {c: column[c][i] for c in payload}
+                if column["_times"][i] is not None:
+                    times.extend(column["_times"][i])
+                    waiting = None if own is None else (own, row)
                     continue
-                prev_ident = ident
-                fired = False
-                while deadlines and deadlines[0] < t:
-                    deadlines.popleft()
-                    fired = True
-                if fired:
+                identity = (own, *(row[c] for c in ties))
+                if dedupe and identity == previous:
+                    continue
+                previous = identity
+                while times and times[0] + ttl_ms < ts:
+                    times.popleft()
                     waiting = None
-                pay = {payload[n]: cols[j][i] for n, j in enumerate(pay_idx)}
-                if waiting is not None and waiting[0] != s:
-                    lrow, rrow = (pay, waiting[1]) if s == left else (waiting[1], pay)
-                    out_key.append(k)
-                    out_l.append(lrow)
-                    out_r.append(rrow)
+                if waiting is not None and waiting[0] != own:
+                    if not states:
+                        pair = (row, waiting[1]) if own == left else (waiting[1], row)
+                        found.append({key: now[0], "left": pair[0], "right": pair[1]})
                     waiting = None
                 else:
-                    waiting = (s, pay)
-                    deadlines.append(t + ttl_ms)
-            if out_key:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out_key, type=batch.schema.field(key_i).type),
-                     pa.array(out_l, type=_arrow_struct(batch.schema, pay_idx)),
-                     pa.array(out_r, type=_arrow_struct(batch.schema, pay_idx))],
-                    names=[key, "left", "right"])
-
-    return src.mapInArrow(run, out_schema)
-
-
-def _bursts(slots: DataFrame, key: str) -> DataFrame:
-    """Number the runs of neighbouring time slots of each key.  An empty slot in
-    between is a pause longer than the slot."""
-    w = Window.partitionBy(key).orderBy("_slot")
-    after_pause = F.coalesce(F.col("_slot") - F.lag("_slot").over(w) > 1, F.lit(False))
-    return slots.select("*", after_pause.cast("int").alias("_new")).select(key, "_slot", F.sum("_new").over(w).alias("_burst"))
-
-
-def _arrow_struct(schema, idx):
-    import pyarrow as pa
-
-    return pa.struct([schema.field(i) for i in idx])
+                    waiting = (own, row)
+                    if not times or times[-1] != ts:
+                        times.append(ts)
+            if found:
+                yield pa.RecordBatch.from_pylist(found, schema if states else pair_schema)
+        if states and part is not None:
+            yield pa.RecordBatch.from_pylist([state()], schema)
+
+    return run
 
 
 def side_columns(pairs: DataFrame, key: str = "device_id") -> DataFrame:

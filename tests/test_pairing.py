@@ -115,6 +115,26 @@ def test_timer_walk_is_cut_at_pauses(spark):
         sorted((a["o"], b["o"]) for a, b in M.walk_pairs(model_rows, ttl_ms=TTL, timer=True)[0])
 
 
+@pytest.mark.parametrize("kind,part_slots", [("random", 2), ("alternating", 1), ("alternating", 12)])
+def test_timer_walk_of_a_device_without_pauses(spark, kind, part_slots):
+    # Short parts make wrong guesses likely, and so do sides that take turns; invented rows.
+    rng, ts, rows = random.Random(5), 0, []
+    for i in range(900):
+        ts += rng.randrange(7 * MIN)
+        click = i % 2 if kind == "alternating" else rng.random() < 0.7
+        rows.append(("click" if click else "registration", 0, i, "only", ts, i, "cr", "GB"))
+    model_rows = [dict(side=r[0], p=r[1], o=r[2], device_id=r[3], ts=r[4]) for r in rows]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = pair_once_timer(spark.createDataFrame(rows + rows[:9], SCHEMA), ttl_ms=TTL, part_slots=part_slots)
+        tasks = pairs.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks >= 4
+    assert sorted((p.left.offset, p.right.offset) for p in pairs.collect()) == \
+        sorted((a["o"], b["o"]) for a, b in M.walk_pairs(model_rows, ttl_ms=TTL, timer=True)[0])
+
+
 def _model_pairs(spark, path, **kw):
     rows = [dict(side=r.side, p=r.partition, o=r.offset, device_id=r.device_id, ts=r.ts)
             for r in inputs.tagged(spark, path).dropDuplicates(["side", "partition", "offset"]).collect()]

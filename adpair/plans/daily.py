@@ -90,6 +90,13 @@ def affected_chunks(chunks: DataFrame, touched: DataFrame) -> DataFrame:
     return both.select(*CHUNK, "hit", last(F.col("first"), so_far).alias("start"), "waiting").where("hit").drop("hit")
 
 
+def rows_of_days(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The stored rows of the event days that ``chunks`` lie in: mostly two or three, so
+    that a run doesn't read and shuffle again what all earlier runs took in."""
+    days = [r.event_day for r in chunks.select("event_day").distinct().collect()]
+    return rows.where(F.col("event_day").isin(days))
+
+
 def chunk_states(walked: DataFrame, ttl_ms: int) -> DataFrame:
     """Of each walked chunk: whether a row in it starts anew whatever came before the
     chunk (``restarts``), and the row that waits at its end."""
@@ -119,7 +126,7 @@ def update(state: DailyState, day: date, rows: DataFrame, ttl_ms: int = TTL_MS)
 
     stretch = F.struct("device_id", "start").alias("stretch")
     columns = ["side", "partition", "offset", "ts", "user_id", "creative_id", "country"]
-    to_walk = state.read("rows", [*earlier, run]).join(again.drop("waiting"), ["event_day", *CHUNK]).select(stretch, *columns)
+    to_walk = rows_of_days(state.read("rows", [*earlier, run]), again).join(again.drop("waiting"), ["event_day", *CHUNK]).select(stretch, *columns)
     if earlier:
         to_walk = to_walk.unionByName(again.where("waiting is not null").select(stretch, "waiting.*"))
     walked = stored(walk(to_walk, key="stretch", order=PAIR_ORDER, ties=PAIR_TIES, ttl_ms=ttl_ms), "walked")

@@ -54,3 +54,13 @@ def test_days_of_both_topics(spark, data_dir, tmp_path):
     assert +held == Counter(map(tuple, documents))
     withdrawn = changes.where("action = 'withdraw'").count()
     assert withdrawn == spark.read.text(str(tmp_path / "index-deleted")).where("value like '{\"delete\":%'").count() > 0
+
+
+def test_only_the_folders_of_affected_days_are_read(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(40).selectExpr("id", "id % 8 as event_day").write.partitionBy("event_day").parquet(path)
+    chunks = spark.createDataFrame([(3, "a"), (3, "b"), (5, "a")], "event_day int, device_id string")
+    rows = daily.rows_of_days(spark.read.parquet(path), chunks)
+    assert {r.event_day for r in rows.collect()} == {3, 5}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "event_day" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]

@@ -33,7 +33,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpair.llm.frames import batch_with, schema_with
+from adpair.llm.frames import batch_with, kept_model, schema_with
 from adpair.plans.inputs import table
 
 # How byte-level BPE splits a text before merging; the vocabulary relies on it.
@@ -206,11 +206,6 @@ def _lists(packed: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
-@lru_cache(maxsize=2)
-def _loaded(definition: str) -> ByteBpe:
-    return ByteBpe(definition)
-
-
 def _slices(texts: pa.StringArray) -> Iterator[pa.StringArray]:
     """Texts in runs of about ``SLICE_BYTES``, to bound the words held."""
     if not len(texts):
@@ -232,7 +227,7 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
     definition = _definition(df, tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(definition.value)
+        bpe = kept_model(("bpe", definition.value), lambda: ByteBpe(definition.value))
         for batch in batches:
             texts = pc.fill_null(batch.column(text), "")
             parts = [bpe.encode(run) for run in _slices(texts)] or [_lists([])]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,30 @@ def batch_with(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *columns.values()], [*kept, *columns])
 
 
+_kept: dict[Any, Any] = {}
+
+
+def kept_model(key: Any, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, kept for the next tasks of this Python worker.
+
+    Spark gives a worker to one operator after the other.  So that their models and
+    caches don't add up in its memory, only the last one asked for is kept."""
+    if key not in _kept:
+        release_models()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def release_models() -> None:
+    """Free what operators before this one have kept in this Python worker."""
+    if _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str, most: int) -> Iterator[pa.Table]:
     """Runs of equal ``key`` in sorted rows; runs over ``most`` rows come in parts."""
+    release_models()
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not len(batch):

@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpair.llm.frames import sorted_groups
+from adpair.llm.frames import release_models, sorted_groups
 from adpair.operators.components import connected_components
 from adpair.plans.inputs import table
 from adpair.session import stored
@@ -88,6 +88,7 @@ def profiles(documents: DataFrame, size: int, prefix: int) -> DataFrame:
     """(doc_id, set_key, trees, signature): equal sets have equal keys; ``trees``
     holds one bucket number per tree.  Documents without n-grams are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_models()
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)

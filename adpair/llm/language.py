@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpair.llm.frames import batch_with, hashed_sample, schema_with
+from adpair.llm.frames import batch_with, hashed_sample, release_models, schema_with
 from adpair.plans.inputs import table
 
 UNKNOWN = "und"
@@ -211,6 +211,7 @@ def identify_language(df: DataFrame, network: ByteNetwork, text: str = "text", l
                       score: str = "score", known: KnownText | None = None) -> DataFrame:
     """``df`` with the language of ``text`` and its score between 0 and 1."""
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_models()
         pairs = network.pair_tables()
         names = np.array(network.labels, object)
         for batch in batches:

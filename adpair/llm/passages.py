@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpair.llm.frames import batch_with, schema_with, sorted_groups
+from adpair.llm.frames import batch_with, release_models, schema_with, sorted_groups
 from adpair.plans.inputs import table
 from adpair.session import stored
 
@@ -114,6 +114,7 @@ def _runs(documents: DataFrame, length: int) -> DataFrame:
             ["doc_id", "first", "last", "anchor", "digest"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_models()
         for batch in batches:
             ids, held, size = batch.column("doc_id").to_numpy(), [], 0
             for piece in _pieces(batch.column("text"), length):

@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from adpair.llm import chat, html, language, urls
+from adpair.llm import chat, frames, html, language, urls
 
 
 def test_rules_and_classifier(spark):
@@ -170,3 +170,11 @@ def test_templates_see_the_whole_conversation(spark):
             text = text[:len(text) - r.replaced] + r.piece
             assert text == template(turns[:r.position + 1])
             assert r.piece[r.text_start:r.text_end] == turns[r.position][1] or template is system_last and r.position == 0
+
+
+def test_a_worker_keeps_one_model_and_frees_it_for_other_operators():
+    made = []
+    model = lambda name: frames.kept_model(name, lambda: made.append(name) or {name})
+    assert model("a") is model("a") and model("b") == {"b"} and frames._kept.keys() == {"b"}
+    list(frames.sorted_groups(iter([]), "key", 1))
+    assert not frames._kept and made == ["a", "b"]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adpair.operators.clean import classify_clicks, classify_gateway, clicks, registrations, set_aside, tagged_union
 from adpair.sinks.index import DEFAULT_INDEX, write_index
 from adpair.sources.files import export_text, lines_of_files
-from adpair.streaming.jobs import TTL_MS, WATERMARK_DELAY, documents_of, event_time
+from adpair.streaming.jobs import TTL_MS, WATERMARK_DELAY, documents_of, event_time, start_stateful
 from adpair.streaming.pairing import pair_stream, pairs_of
 
 LINE_ID = ("file", "line_no")
@@ -58,5 +58,5 @@ def start_file_attribution(spark: SparkSession, click_folder: str, gateway_folde
     def write_batch(batch, batch_id):
         write_index(documents_of(pairs_of(batch, partition_type="string")), index, **(index_options or {}))
 
-    return (out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(write_batch).trigger(**(trigger or {"availableNow": True})).start())
+    return start_stateful(out, out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                          .foreachBatch(write_batch).trigger(**(trigger or {"availableNow": True})))

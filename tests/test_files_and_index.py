@@ -181,3 +181,13 @@ def test_strict_file_job_stops_at_an_unusable_line(spark, tmp_path):
     with pytest.raises(UnusableLine, match="line 2: malformed") as stopped:
         attribution_files(spark, str(tmp_path), on_error="fail")
     assert (stopped.value.feed, stopped.value.file) == ("click", "exports/click/b.jsonl")
+
+
+def test_bulk_files_leave_an_unfinished_write_alone(spark, tmp_path):
+    unfinished = tmp_path / "_temporary" / "0" / "part"
+    unfinished.parent.mkdir(parents=True)
+    unfinished.write_text("of another write")
+    docs = spark.createDataFrame([("d1", 1)], "doc_id string, user_id bigint")
+    write_index(docs, "attr", path=str(tmp_path))
+    assert unfinished.exists()
+    assert [tuple(r) for r in read_bulk_files(spark, str(tmp_path), "user_id bigint").collect()] == [("d1", 1)]
